@@ -216,8 +216,11 @@ class Build:
         staged = loads.conform(survey.stage_survey(self.lines()), schemas.STG_HAPPINESS)
         self._store("stg_happiness", staged)
 
+    def _build_pages_parsed(self) -> None:
+        self._store("pages_parsed", indicators.parse_pages(self.pages()))
+
     def _build_stg_world_bank(self) -> None:
-        elements = indicators.stage_elements(self.pages())
+        elements = indicators.stage_elements(self.get("pages_parsed"))
         self._fail_if_any(elements.filter(~F.col("valid")).select("page_id"),
                           "indicator staging (invalid JSON)")
         self._store("stg_world_bank", stage_world_bank(elements, self.load_time))
@@ -250,7 +253,7 @@ class Build:
 
     def _build_indicator_records(self) -> None:
         self.get("stg_world_bank")  # invalid JSON fails the build first
-        self._store(RECORDS_TABLE, indicators.records(self.pages()).drop("record"))
+        self._store(RECORDS_TABLE, indicators.records(self.get("pages_parsed")).drop("record"))
 
     # -- star --------------------------------------------------------------
     def _load(self, spec: schemas.TableSpec, wide: DataFrame) -> None:

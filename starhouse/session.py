@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job assumes: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting), UTC timestamps and ANSI SQL.
 RECOMMENDED_CONF = {
@@ -43,9 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before "
-            "running warehouse jobs")
+        # The warehouse root is shared storage as well; keep checkpoints there.
+        configured = warehouse_root(spark) + "/_checkpoints"
+        log.warning("spark.checkpoint.dir is unset; checkpointing under %s", configured)
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 

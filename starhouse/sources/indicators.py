@@ -28,9 +28,29 @@ KNOWN_INDICATORS = [AIR_QUALITY, PRECIPITATION, SURFACE_AREA]
 VALUE_TYPE = "decimal(38,24)"
 
 
+# Number or null written as the value of a "value" key. Nested "value" keys of
+# a record (indicator and country names) hold strings, so in a records array
+# the matches are the records' own values, in order.
+_VALUE_TEXT = r'"value"\s*:\s*(-?[0-9][0-9.eE+-]*|null)'
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``doc`` (the parsed body; NULL when the body is not JSON)."""
-    return pages.withColumn("doc", F.try_parse_json("body"))
+    """Pages with ``doc``, the parsed body (NULL when the body is not JSON),
+    and ``value_texts``, every number-or-null "value" as written in the body.
+
+    Pages that already carry ``doc`` (a stored parse) are returned as they are.
+    """
+    if "doc" in pages.columns:
+        return pages
+    return pages.withColumn("doc", F.try_parse_json("body")).withColumn(
+        "value_texts", F.regexp_extract_all("body", F.lit(_VALUE_TEXT), 1))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """The pages with their parsed body in place of the text, for storing once
+    and reusing: Variant values are stored in binary form, so later readers
+    do not parse JSON again."""
+    return parsed_pages(pages).drop("body")
 
 
 def stage_elements(pages: DataFrame) -> DataFrame:
@@ -57,26 +77,38 @@ def records(pages: DataFrame) -> DataFrame:
     that element is an array. Error and empty responses give no rows.
 
     Returns page_id, record_pos (1-based), fetched_at, source, file_path, indicator_id,
-    country_id, country_name, date, value_text, value, plus the raw record
-    Variant ``record``.
+    country_id, country_name, date, value_text (the number as written), value
+    (its exact decimal), plus the raw record Variant ``record``.
     """
     parsed = parsed_pages(pages).filter(F.col("doc").isNotNull())
     recs = json_elements("doc", "$[1]")
+    # Written value texts line up with the records when there is one per record.
+    aligned = F.size("value_texts") == F.size(recs)
     return parsed.select(
         "page_id", "fetched_at", "file_path", base_name("file_path").alias("source"),
+        F.when(aligned, F.col("value_texts")).alias("value_texts"),
         F.posexplode(recs).alias("pos", "record"),
-    ).select(
+    ).withColumn("written", F.try_element_at("value_texts", F.col("pos") + 1)).select(
         "page_id", (F.col("pos") + 1).alias("record_pos"), "fetched_at", "source", "file_path",
         json_text("record", "$.indicator.id").alias("indicator_id"),
         json_text("record", "$.country.id").alias("country_id"),
         json_text("record", "$.country.value").alias("country_name"),
         json_text("record", "$.date").alias("date"),
-        json_text("record", "$.value").alias("value_text"),
+        _value_text().alias("value_text"),
         F.try_variant_get("record", "$.value", VALUE_TYPE).alias("value"),
         "record",
     )
 
 
+def _value_text() -> Column:
+    """The record's value as written; NULL for JSON null. When the written
+    texts could not be lined up with the records, Variant's rendering of the
+    exact value is used instead."""
+    written = F.col("written")
+    return F.when(written.isNotNull(), F.nullif(written, F.lit("null"))).otherwise(
+        json_text("record", "$.value"))
+
+
 def indicator_key(c) -> Column:
     """Indicator id as matched by the loads: trimmed and upper-cased."""
     return normalize_key(c)

@@ -2,8 +2,8 @@
 
 Each landed file is its lines in line order. The first non-empty line is the
 header; columns are picked by header name, so files may order them freely or
-carry extra columns. Fields follow RFC 4180 quoting and are parsed on the
-executors with ``from_csv``.
+carry extra columns. Fields follow RFC 4180 quoting and are split on the
+executors with JVM string functions.
 """
 
 from __future__ import annotations
@@ -34,22 +34,27 @@ SURVEY_COLUMNS = [
 MEASURES = [(header, name, ps) for header, name, ps in SURVEY_COLUMNS if ps]
 STAGED_COLUMNS = [name for _, name, _ in SURVEY_COLUMNS]
 
-# Widest record a survey line may carry; extra fields beyond it are ignored.
-_MAX_FIELDS = 64
-_CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(_MAX_FIELDS))
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+# A comma outside double quotes (RFC 4180: quotes inside a quoted field are
+# doubled, so every separator is followed by an even number of quotes).
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _unquote(field: Column) -> Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _fields(text: Column) -> Column:
-    parsed = F.from_csv(text, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(_MAX_FIELDS)])
+    """A CSV line's fields, unquoted, parsed on the executors."""
+    return F.transform(F.split(text, _SEPARATOR), _unquote)
 
 
 def survey_rows(lines: DataFrame) -> DataFrame:
     """Split landed lines into header and records, both as field arrays.
 
     Returns (file_path, line_no, header, fields): one row per record; header
-    is its file's header as written, trimmed of trailing missing fields.
+    is its file's header as written.
     A carriage return ending a line belongs to the line break; blank lines
     are skipped.
     """
@@ -61,22 +66,21 @@ def survey_rows(lines: DataFrame) -> DataFrame:
                .agg(F.min(F.struct("line_no", "text")).alias("h"))
                .select("file_path", F.col("h.line_no").alias("header_line"),
                        F.col("h.text").alias("header_text")))
-    header_fields = F.filter(_fields(F.col("header_text")), lambda x: x.isNotNull())
-    joined = text.join(headers, "file_path")
-    return joined.filter(F.col("line_no") != F.col("header_line")).select(
-        "file_path", "line_no", header_fields.alias("header"),
-        _fields(F.col("text")).alias("fields"))
+    headers = headers.select("file_path", "header_line",
+                             _fields(F.col("header_text")).alias("header"))
+    records = text.join(headers, "file_path").filter(F.col("line_no") != F.col("header_line"))
+    return records.select("file_path", "line_no", "header", _fields(F.col("text")).alias("fields"))
 
 
 def _field(header: str) -> Column:
-    names = F.transform("header", lambda h: strip_whitespace(h))
-    pos = F.array_position(names, header)
+    pos = F.array_position("names", header)
     return F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
 
 
 def raw_survey_fields(lines: DataFrame) -> DataFrame:
     """Records with each known column's raw text, picked by header name."""
-    rows = survey_rows(lines)
+    rows = survey_rows(lines).withColumn(
+        "names", F.transform("header", lambda h: strip_whitespace(h)))
     return rows.select(
         "file_path", "line_no", "header",
         *[_field(header).alias(name) for header, name, _ in SURVEY_COLUMNS])
