@@ -348,6 +348,13 @@ def survey_quality_report(spark, feeds_dir):
                                     _t(spark, feeds_dir, "dim_country"))
 
 
+def predict_missing_happiness(spark, feeds_dir):
+    """Estimated happiness for countries the survey does not cover."""
+    from .plans.prediction import predict_missing_happiness as predict
+    return predict(*_star(spark, feeds_dir, "geo_country", "dim_country", "ft_country_metrics",
+                          "ft_weather_metrics"))
+
+
 # --- staged survey inspection -----------------------------------------------
 
 def staged_by_rank(spark, feeds_dir):

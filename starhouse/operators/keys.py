@@ -5,8 +5,8 @@ task. Instead rows are range-partitioned and sorted by the natural key,
 materialized with a reliable checkpoint (so the counting pass and the
 numbering pass see identical partitions, also after a lost executor), counted
 per partition, and numbered as partition offset + position in partition. The
-offsets table has one row per partition, so broadcasting it is bounded by
-the partition count, not by the data.
+offsets table has one row per partition, so collecting the counts and
+broadcasting the offsets is bounded by the partition count, not the data.
 
 Because the numbering follows the total order of the natural key, the same
 input always gets the same ids, whatever the partitioning; loads run
@@ -15,7 +15,7 @@ separately therefore agree on ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, shuffle_partitions
@@ -36,11 +36,15 @@ def with_surrogate_keys(df: DataFrame, name: str, order_cols: list[str],
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     tagged = ordered.select("*", F.spark_partition_id().alias(_PID),
                             F.monotonically_increasing_id().alias(_MID))
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
-    # One row per partition: a tiny, bounded table.
-    offsets = counts.select(
-        _PID, F.coalesce(F.sum(_N).over(Window.orderBy(_PID).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFF))
+    # One count per partition: the only data that reaches the driver, bounded
+    # by the partition count whatever the table size.
+    counts = sorted((r[0], r[1]) for r in
+                    tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
+    running, offset_rows = 0, []
+    for pid, size in counts:
+        offset_rows.append((pid, running))
+        running += size
+    offsets = spark.createDataFrame(offset_rows or [(0, 0)], f"{_PID} int, {_OFF} long")
     within = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     return (tagged.join(F.broadcast(offsets), _PID)
             .select(*[F.col(c) for c in df.columns],

@@ -241,3 +241,78 @@ def survey_quality_report(profile: DataFrame, staged_names: DataFrame,
         "file_path", "header", F.col("records").cast("bigint"),
         F.col("blank_fields").cast("bigint"),
         F.coalesce("unmatched", F.lit(0)).cast("bigint").alias("unmatched"))
+
+
+# --- SQL statements of the JSON reports (DuckDB, over the landed tables) -----
+# Numbers are read from the body text, since JSON functions go through
+# doubles; each records array is paired with the number-or-null texts of its
+# "value" keys, which line up with the records.
+
+_SQL_RECORDS = r"""
+WITH pages AS (
+  SELECT page_id, file_path,
+         CAST(json_extract(body, '$[1]') AS JSON[]) AS recs,
+         regexp_extract_all(body, '"value"\s*:\s*(-?[0-9][0-9.eE+-]*|null)', 1) AS vals
+  FROM indicator_pages
+  WHERE file_path LIKE '%{file}%' AND json_type(body, '$[1]') = 'ARRAY'
+), records AS (
+  SELECT page_id, unnest(recs) AS rec, unnest(vals) AS value_text
+  FROM pages WHERE len(recs) = len(vals)
+), fields AS (
+  SELECT json_extract_string(rec, '$.country.value') AS country_name,
+         json_extract_string(rec, '$.date') AS date, value_text
+  FROM records
+)
+"""
+
+POOR_AIR_QUALITY_SQL = _SQL_RECORDS.replace("{file}", AIR_QUALITY_FILE) + r"""
+, kept AS (
+  SELECT country_name, date,
+         CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]{0,9}(\.[0-9]{0,15})?')
+                   AND regexp_matches(value_text, '[0-9]')
+              THEN round(TRY_CAST(value_text AS DECIMAL(38,15)), 2) END AS v
+  FROM fields WHERE date = '2015'
+)
+SELECT country_name, CAST(v AS DECIMAL(11,2)) AS air_quality_round, date AS year
+FROM kept WHERE v > 100
+"""
+
+MEAN_PRECIPITATION_SQL = _SQL_RECORDS.replace("{file}", PRECIPITATION_FILE) + r"""
+, kept AS (
+  SELECT country_name,
+         CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]{1,5}')
+              THEN CAST(value_text AS BIGINT) END AS v
+  FROM fields
+  WHERE regexp_full_match(date, '[+-]?[0-9]{1,4}')
+    AND CAST(date AS INTEGER) BETWEEN 2005 AND 2015
+), sums AS (
+  SELECT country_name, sum(v) AS s, count(v) AS n FROM kept GROUP BY country_name
+)
+SELECT country_name,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) * 100 + n) // (2 * n)) AS DECIMAL(18,0))
+                            * CAST(0.01 AS DECIMAL(3,2)) END AS air_precipitation_round
+FROM sums
+"""
+
+PAGE_PROFILE_SQL = r"""
+WITH shaped AS (
+  SELECT regexp_extract(file_path, '[^/]*$') AS source, country_code,
+         coalesce(json_type(body, '$[0]') = 'OBJECT'
+                  AND json_extract(body, '$[0].message') IS NOT NULL, false) AS is_error,
+         coalesce(json_type(body, '$[1]') = 'ARRAY', false) AS has_records,
+         CASE WHEN json_type(body, '$[1]') = 'ARRAY' THEN json_array_length(body, '$[1]')
+              ELSE 0 END AS records,
+         CASE WHEN json_type(body, '$[1]') = 'ARRAY'
+              THEN json_array_length(body, '$[1]')
+                   - len(list_filter(json_extract(body, '$[1][*].value'),
+                                     lambda x: json_type(x) <> 'NULL'))
+              ELSE 0 END AS null_values
+  FROM indicator_pages
+)
+SELECT source, count(*) AS pages,
+       count(*) FILTER (WHERE is_error) AS error_pages,
+       count(*) FILTER (WHERE NOT is_error AND NOT has_records) AS empty_pages,
+       sum(records) AS records, sum(null_values) AS null_values,
+       count(DISTINCT country_code) AS requests
+FROM shaped GROUP BY source
+"""
