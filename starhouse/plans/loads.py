@@ -25,14 +25,19 @@ FACT_YEAR = 2015
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Project ``df`` onto the table's columns and types. Decimals are rounded
-    half away from zero; values that overflow become NULL here and are
-    reported beforehand by ``checks.check_precision``."""
+    half away from zero; a value that does not fit its declared precision
+    fails the job (whatever the session's ANSI setting), so an overflowing
+    load never publishes."""
     cols = []
     for name, dtype in spec.columns:
         c = F.col(name)
         if dtype.startswith("decimal("):
             scale = int(dtype[:-1].split(",")[1])
-            c = F.round(c.cast(WIDE), scale).try_cast(dtype)
+            rounded = F.round(c.cast(WIDE), scale)
+            typed = rounded.try_cast(dtype)
+            c = F.when(rounded.isNotNull() & typed.isNull(), F.raise_error(F.concat(
+                F.lit(f"{spec.name}.{name}: value out of range for {dtype}: "),
+                rounded.cast("string")))).otherwise(typed)
         else:
             c = c.cast(dtype)
         cols.append(c.alias(name))

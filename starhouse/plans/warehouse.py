@@ -257,10 +257,11 @@ class Build:
 
     # -- star --------------------------------------------------------------
     def _load(self, spec: schemas.TableSpec, wide: DataFrame) -> None:
-        wide = wide.checkpoint(eager=True)
+        """Write the typed table into the run folder, then check the written
+        rows; a failed check raises before anything can be published."""
         dim = None if spec.name == "dim_country" else self.get("dim_country")
-        self._fail_if_any(table_violations(spec, wide, dim), f"load of {spec.name}")
-        self._store(spec.name, loads.conform(wide, spec))
+        table = self._store(spec.name, loads.conform(wide, spec))
+        self._fail_if_any(table_violations(spec, table, dim), f"load of {spec.name}")
 
     def _build_dim_country(self) -> None:
         self._load(schemas.DIM_COUNTRY,
