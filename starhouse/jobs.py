@@ -27,10 +27,11 @@ log = logging.getLogger(__name__)
 
 def _publish_one(spark: SparkSession, feeds_dir: str, name: str,
                  load_time: _dt.datetime | None = None) -> DataFrame:
-    """Build ``name`` (and what it depends on) in a new run and publish it
-    together with those dependencies."""
+    """Rebuild ``name`` in a new run and publish it. Upstream tables already
+    published from the same landed files are reused; missing or stale ones
+    are rebuilt in the same run and published with it."""
     wh = Warehouse.for_feeds(spark, feeds_dir)
-    build = Build(wh, feeds_dir, load_time)
+    build = Build(wh, feeds_dir, load_time, reuse=True, rebuild=(name,))
     build.publish([name])
     return wh.table(name)
 
@@ -64,8 +65,9 @@ def shred_geo_entities(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Parse every XML document once into country, organization, sea and
     airport tables; returns the country table."""
     wh = Warehouse.for_feeds(spark, feeds_dir)
-    build = Build(wh, feeds_dir)
-    build.publish(["geo_country", "geo_organization", "geo_sea", "geo_airport"])
+    entities = ("geo_parsed", "geo_country", "geo_organization", "geo_sea", "geo_airport")
+    build = Build(wh, feeds_dir, reuse=True, rebuild=entities)
+    build.publish(list(entities[1:]))
     return wh.table("geo_country").select(
         "fonte", "position", "car_code", "memberships", "names", "populations",
         "infant_mortality", "inflation", "unemployment", "governments", "religions", "languages")

@@ -168,7 +168,15 @@ class Build:
     """
 
     def __init__(self, warehouse: Warehouse, feeds_dir: str,
-                 load_time: _dt.datetime | None = None):
+                 load_time: _dt.datetime | None = None, reuse: bool = False,
+                 rebuild: tuple[str, ...] = ()):
+        """With ``reuse``, tables other than those in ``rebuild`` are taken from
+        the published warehouse when they were built from the same landed
+        files (same fingerprint); everything else is built in this run."""
+        self.reuse = reuse
+        self.rebuild = set(rebuild)
+        self._published = warehouse.manifest() if reuse else None
+        self._fingerprint = feeds_fingerprint(warehouse.spark, feeds_dir) if reuse else None
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.feeds_dir = feeds_dir
@@ -191,8 +199,13 @@ class Build:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            builder = getattr(self, f"_build_{name}")
-            builder()
+            published = self._published
+            if (published and name not in self.rebuild and name in published["tables"]
+                    and published.get("fingerprints", {}).get(name) == self._fingerprint):
+                self.paths[name] = published["tables"][name]
+                self._frames[name] = self.spark.read.parquet(self.paths[name])
+            else:
+                getattr(self, f"_build_{name}")()
         return self._frames[name]
 
     def _fail_if_any(self, violations: DataFrame, what: str) -> None:
@@ -217,12 +230,12 @@ class Build:
         self._store("stg_happiness", staged)
 
     def _build_pages_parsed(self) -> None:
-        self._store("pages_parsed", indicators.parse_pages(self.pages()))
+        parsed = self._store("pages_parsed", indicators.parse_pages(self.pages()))
+        self._fail_if_any(parsed.filter(F.col("doc").isNull()).select("page_id"),
+                          "indicator staging (invalid JSON)")
 
     def _build_stg_world_bank(self) -> None:
         elements = indicators.stage_elements(self.get("pages_parsed"))
-        self._fail_if_any(elements.filter(~F.col("valid")).select("page_id"),
-                          "indicator staging (invalid JSON)")
         self._store("stg_world_bank", stage_world_bank(elements, self.load_time))
 
     def _build_stg_mondial_xml(self) -> None:
@@ -233,8 +246,10 @@ class Build:
 
     # -- shredding ---------------------------------------------------------
     def _build_geo_parsed(self) -> None:
-        self.get("stg_mondial_xml")  # malformed documents fail the build first
-        self._store("geo_parsed", geo.parse_documents(self.documents()))
+        try:
+            self._store("geo_parsed", geo.parse_documents(self.documents()))
+        except Exception as exc:  # the parser runs in FAILFAST mode
+            raise LoadError(f"XML shredding (malformed document): {exc}") from exc
 
     def _entity(self, name: str) -> None:
         self._store(name, geo.ENTITY_BUILDERS[name](self.get("geo_parsed")))
@@ -252,7 +267,6 @@ class Build:
         self._entity("geo_airport")
 
     def _build_indicator_records(self) -> None:
-        self.get("stg_world_bank")  # invalid JSON fails the build first
         self._store(RECORDS_TABLE, indicators.records(self.get("pages_parsed")).drop("record"))
 
     # -- star --------------------------------------------------------------
