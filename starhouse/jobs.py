@@ -81,14 +81,17 @@ def shred_indicator_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def json_record_kv(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Every key and value of every indicator record, as a long table."""
-    return indicators.record_entries(landed.indicator_pages(spark, feeds_dir))
+    """Every key and value of every indicator record, as a long table, from
+    the stored parse of the pages."""
+    return indicators.record_entries(_t(spark, feeds_dir, "pages_parsed"))
 
 
 def xml_document_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Kept entity counts, size and line count of each pruned document."""
-    pruned = geo.pruned_documents(landed.geo_documents(spark, feeds_dir))
-    return fr.xml_document_profile(pruned)
+    """Kept entity counts, size and line count of each pruned document: the
+    counts come from the stored parse, the size and lines from the staged
+    pruned text."""
+    wh = current_warehouse(spark, feeds_dir)
+    return fr.xml_document_profile(wh.table("stg_mondial_xml"), wh.table("geo_parsed"))
 
 
 # --- star loads -------------------------------------------------------------
@@ -334,7 +337,7 @@ def approx_distinct_names(spark, feeds_dir):
 
 
 def indicator_page_profile(spark, feeds_dir):
-    return fr.indicator_page_profile(indicators.page_shapes(landed.indicator_pages(spark, feeds_dir)))
+    return fr.indicator_page_profile(indicators.page_shapes(_t(spark, feeds_dir, "pages_parsed")))
 
 
 def unmatched_feed_names(spark, feeds_dir):

@@ -76,15 +76,19 @@ def staged_airports(airports: DataFrame) -> DataFrame:
                            F.col("elevation").alias("elevacao"))
 
 
-def xml_document_profile(pruned: DataFrame) -> DataFrame:
-    """Per document: kept entity counts, pruned size in KB and line count."""
+def xml_document_profile(staged: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per document: kept entity counts (direct children of the root, from
+    the parse), and the pruned text's size in KB and line count."""
     text = F.col("dados_xml")
-    return pruned.select(
-        "fonte", F.col("n_country").alias("countries"),
-        F.col("n_organization").alias("organizations"), F.col("n_sea").alias("seas"),
-        F.col("n_airport").alias("airports"),
-        F.floor(F.length(text) / 1024).cast("int").alias("size_kb"),
+    counts = parsed.select(
+        "fonte", *[F.coalesce(F.size(f"geo.{kind}"), F.lit(0)).cast("int").alias(out)
+                   for kind, out in (("country", "countries"), ("organization", "organizations"),
+                                     ("sea", "seas"), ("airport", "airports"))])
+    sizes = staged.select(
+        "fonte", F.floor(F.length(text) / 1024).cast("int").alias("size_kb"),
         F.size(F.split(F.regexp_replace(text, r"\n$", ""), "\n")).cast("int").alias("line_count"))
+    return counts.join(sizes, "fonte").select(
+        "fonte", "countries", "organizations", "seas", "airports", "size_kb", "line_count")
 
 
 def unresolved_member_codes(organizations: DataFrame, seas: DataFrame, airports: DataFrame,

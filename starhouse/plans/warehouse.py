@@ -392,7 +392,8 @@ def current_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     missing or older than the landed files."""
     wh = Warehouse.for_feeds(spark, feeds_dir)
     manifest = wh.manifest()
-    needed = ALL_TABLES + [REGION_METRICS, "geo_parsed", RECORDS_TABLE] + ENTITY_TABLES
+    needed = ALL_TABLES + [REGION_METRICS, "geo_parsed", "pages_parsed", RECORDS_TABLE] \
+        + ENTITY_TABLES
     current = feeds_fingerprint(spark, feeds_dir)
     if manifest is None or any(manifest.get("fingerprints", {}).get(n) != current
                                for n in needed):
