@@ -231,7 +231,7 @@ class Build:
 
     def _build_pages_parsed(self) -> None:
         parsed = self._store("pages_parsed", indicators.parse_pages(self.pages()))
-        self._fail_if_any(parsed.filter(F.col("doc").isNull()).select("page_id"),
+        self._fail_if_any(parsed.filter(~F.col("valid")).select("page_id"),
                           "indicator staging (invalid JSON)")
 
     def _build_stg_world_bank(self) -> None:

@@ -50,7 +50,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """The pages with their parsed body in place of the text, for storing once
     and reusing: Variant values are stored in binary form, so later readers
     do not parse JSON again."""
-    return parsed_pages(pages).drop("body")
+    return parsed_pages(pages).withColumn("valid", F.col("doc").isNotNull()).drop("body")
 
 
 def stage_elements(pages: DataFrame) -> DataFrame:
