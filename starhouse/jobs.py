@@ -20,7 +20,7 @@ from .plans import feed_reports as fr
 from .plans import reports as rp
 from .plans.warehouse import (ALL_TABLES, REGION_METRICS, Build, Warehouse, build_warehouse,
                               current_warehouse, star_violations, STAR_LOAD_ORDER)
-from .sources import geo, indicators, landed, survey
+from .sources import indicators, landed, survey
 
 log = logging.getLogger(__name__)
 

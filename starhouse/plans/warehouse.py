@@ -116,8 +116,9 @@ class Warehouse:
 
     # -- catalog -----------------------------------------------------------
     def register_catalog(self, manifest: dict | None = None) -> None:
-        """Point the catalog tables of this warehouse at the current folders
-        and keep the country-metrics view defined over them."""
+        """Point the catalog tables of this warehouse at the current folders.
+        The country-metrics view is defined once over the catalog tables, so
+        it follows every publish without being recreated."""
         manifest = manifest or self.manifest()
         if not manifest:
             return
@@ -136,7 +137,7 @@ class Warehouse:
 
 # Named view of the country fact with the country name in place of its id.
 COUNTRY_METRICS_VIEW_SQL = """
-CREATE OR REPLACE VIEW {db}.vw_country_metrics AS
+CREATE VIEW IF NOT EXISTS {db}.vw_country_metrics AS
 SELECT d.nm_country AS country_name, f.year, f.population, f.happiness_score,
        f.economy_score, f.freedom_score, f.gov_corruption, f.generosity_score,
        f.health_score, f.family_score, f.dystopia_compare_score,
@@ -191,8 +192,7 @@ class Build:
     # -- plumbing ----------------------------------------------------------
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.run_dir}/{name}"
-        spec = schemas.SPECS.get(name)
-        write_table(df, path, spec.comment if spec else "")
+        write_table(df, path)
         self.paths[name] = path
         self._frames[name] = self.spark.read.parquet(path)
         return self._frames[name]

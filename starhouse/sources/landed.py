@@ -25,15 +25,29 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(feeds_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    Parquet splits at row-group boundaries, so a few large files of long
+    documents can yield fewer input partitions than cores; parsing them is
+    CPU-bound, so such inputs are redistributed round-robin first. Inputs
+    that already have enough partitions are left as they are (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def geo_documents(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return read_feed(spark, feeds_dir, GEO_DOCUMENTS).select(
-        "doc_id", "file_path", "fetched_at", "body")
+    return spread(read_feed(spark, feeds_dir, GEO_DOCUMENTS).select(
+        "doc_id", "file_path", "fetched_at", "body"))
 
 
 def indicator_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return read_feed(spark, feeds_dir, INDICATOR_PAGES).select(
+    return spread(read_feed(spark, feeds_dir, INDICATOR_PAGES).select(
         "page_id", "file_path", "indicator_code", "country_code", "page_no",
-        "fetched_at", "body")
+        "fetched_at", "body"))
 
 
 def survey_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:

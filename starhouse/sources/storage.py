@@ -9,8 +9,6 @@ whole new one.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,13 +65,6 @@ class Store:
         return sorted(out)
 
 
-def write_table(df: DataFrame, path: str, comment: str = "") -> None:
-    """Write a complete table to a new folder (Parquet)."""
-    writer = df.write.mode("errorifexists").format("parquet")
-    if comment:
-        writer = writer.option("comment", comment)
-    writer.save(path)
-
-
-def read_manifest(store: Store, path: str) -> dict:
-    return json.loads(store.read_text(path))
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a complete table to a new folder (Parquet); never overwrites."""
+    df.write.mode("errorifexists").format("parquet").save(path)
