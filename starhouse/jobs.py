@@ -190,8 +190,9 @@ def refresh_region_metrics(spark, feeds_dir):
     return wh.table(REGION_METRICS)
 
 
-def region_metrics_stored(spark, feeds_dir):
-    """The stored per-region aggregate as last built or refreshed."""
+def stored_region_metrics(spark, feeds_dir):
+    """The stored per-region aggregate as last built or refreshed, without
+    recomputing it."""
     return _t(spark, feeds_dir, REGION_METRICS)
 
 

@@ -176,6 +176,8 @@ class Build:
         files (same fingerprint); everything else is built in this run."""
         self.reuse = reuse
         self.rebuild = set(rebuild)
+        # Each load checks its own table; a full build checks the whole star once instead.
+        self.check_each_load = True
         self._published = warehouse.manifest() if reuse else None
         self._fingerprint = feeds_fingerprint(warehouse.spark, feeds_dir) if reuse else None
         self.warehouse = warehouse
@@ -275,7 +277,8 @@ class Build:
         rows; a failed check raises before anything can be published."""
         dim = None if spec.name == "dim_country" else self.get("dim_country")
         table = self._store(spec.name, loads.conform(wide, spec))
-        self._fail_if_any(table_violations(spec, table, dim), f"load of {spec.name}")
+        if self.check_each_load:
+            self._fail_if_any(table_violations(spec, table, dim), f"load of {spec.name}")
 
     def _build_dim_country(self) -> None:
         self._load(schemas.DIM_COUNTRY,
@@ -371,6 +374,7 @@ def build_warehouse(spark: SparkSession, feeds_dir: str,
     published and the previous warehouse stays current."""
     wh = warehouse or Warehouse.for_feeds(spark, feeds_dir)
     build = Build(wh, feeds_dir, load_time)
+    build.check_each_load = False
     for name in ["stg_happiness", "stg_world_bank", "stg_mondial_xml"] + STAR_LOAD_ORDER:
         build.get(name)
     star = {n: build.get(n) for n in STAR_LOAD_ORDER}

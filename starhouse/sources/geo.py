@@ -65,6 +65,18 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.from_xml(without_doctype(F.col("body")), DOCUMENT_SCHEMA, XML_OPTIONS).alias("geo"))
 
 
+def read_xml_elements(spark, paths, tag: str, schema: str,
+                      attribute: str | None = None, contains: str | None = None) -> DataFrame:
+    """Elements named ``tag`` at any depth of XML files on disk, one row each,
+    optionally kept only when an attribute contains a substring. Each file is
+    read by one task, so land many bounded files rather than one huge one."""
+    df = (spark.read.option("rowTag", tag).option("ignoreSurroundingSpaces", "false")
+          .option("mode", "FAILFAST").schema(schema).xml(paths))
+    if attribute and contains is not None:
+        df = df.filter(F.col(f"_{attribute}").contains(contains))
+    return df
+
+
 def _exploded(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.select("doc_id", "fonte", F.posexplode(f"geo.{kind}").alias("pos", "e")) \
         .withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")

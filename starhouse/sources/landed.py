@@ -51,5 +51,5 @@ def indicator_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def survey_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return read_feed(spark, feeds_dir, SURVEY_LINES).select(
-        "line_id", "file_path", "line_no", "line")
+    return spread(read_feed(spark, feeds_dir, SURVEY_LINES).select(
+        "line_id", "file_path", "line_no", "line"))

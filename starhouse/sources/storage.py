@@ -10,6 +10,7 @@ whole new one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Store:
@@ -68,3 +69,13 @@ class Store:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a complete table to a new folder (Parquet); never overwrites."""
     df.write.mode("errorifexists").format("parquet").save(path)
+
+
+def append_table(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Append rows into the named columns of an existing Parquet table; the
+    table's other columns are NULL for the new rows."""
+    existing = df.sparkSession.read.parquet(path).schema
+    chosen = {c: df[c] for c in columns}
+    row = [chosen[f.name].cast(f.dataType).alias(f.name) if f.name in chosen
+           else F.lit(None).cast(f.dataType).alias(f.name) for f in existing.fields]
+    df.select(*row).write.mode("append").parquet(path)

@@ -111,3 +111,25 @@ def test_survey_quoting_and_header_order(spark):
     assert staged == [(7, 'Say "Hi" Land', "North, Upper", Decimal("6.124")),
                       (8, "Plain", "South", None)]
     assert survey.survey_violations(df).count() == 0
+
+
+def test_descendant_scan_and_append_sink(spark, tmp_path):
+    from starhouse.sources.geo import read_xml_elements
+    from starhouse.sources.storage import append_table
+
+    # Made-up XML file with a country nested below another element.
+    doc = ('<mondial><country car_code="A" memberships="org-UN"><name>Aland</name></country>'
+           '<group><country car_code="B" memberships="org-X"><name>Borduria</name></country></group>'
+           '</mondial>')
+    path = tmp_path / "geo.xml"
+    path.write_text(doc)
+    found = read_xml_elements(spark, str(path), "country",
+                              "_car_code string, _memberships string, name array<string>",
+                              attribute="memberships", contains="org-")
+    assert sorted(r._car_code for r in found.collect()) == ["A", "B"]
+
+    table = str(tmp_path / "t")
+    spark.createDataFrame([(1, "x", 2.5)], "id long, name string, v double").write.parquet(table)
+    append_table(spark.createDataFrame([("y", 7)], "name string, id int"), table, ["id", "name"])
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == \
+        [(1, "x", 2.5), (7, "y", None)]
