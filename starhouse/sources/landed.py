@@ -11,6 +11,7 @@ A landing folder holds one Parquet dataset per feed:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GEO_DOCUMENTS = "geo_documents"
 INDICATOR_PAGES = "indicator_pages"
@@ -25,6 +26,12 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(feeds_dir, name))
 
 
+def _timestamp(name: str):
+    """Landing times as session timestamps (files may store them without a
+    time zone; the session time zone, UTC by default here, reads them)."""
+    return F.col(name).cast("timestamp").alias(name)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least the cluster's default parallelism.
 
@@ -41,13 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 def geo_documents(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return spread(read_feed(spark, feeds_dir, GEO_DOCUMENTS).select(
-        "doc_id", "file_path", "fetched_at", "body"))
+        "doc_id", "file_path", _timestamp("fetched_at"), "body"))
 
 
 def indicator_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return spread(read_feed(spark, feeds_dir, INDICATOR_PAGES).select(
         "page_id", "file_path", "indicator_code", "country_code", "page_no",
-        "fetched_at", "body"))
+        _timestamp("fetched_at"), "body"))
 
 
 def survey_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
