@@ -8,8 +8,8 @@ Layout under the warehouse root::
 A build writes only into its own new run folder. Publishing creates the next
 manifest with an exclusive create, which either fully succeeds or fails; the
 current warehouse is the highest-numbered manifest. A build that stops
-midway leaves an unreferenced run folder that no reader ever sees; the next
-build marks such folders as abandoned and starts a fresh one, so a rerun
+midway leaves an unreferenced run folder that no reader ever sees; a rerun
+lists such folders, never reads them, and builds in a fresh one, so it
 publishes exactly what one uninterrupted build publishes.
 """
 
