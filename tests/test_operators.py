@@ -133,3 +133,25 @@ def test_descendant_scan_and_append_sink(spark, tmp_path):
     append_table(spark.createDataFrame([("y", 7)], "name string, id int"), table, ["id", "name"])
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == \
         [(1, "x", 2.5), (7, "y", None)]
+
+
+def test_record_values_as_written(spark):
+    from starhouse.sources import indicators
+
+    # Made-up page: trailing zeros, an exponent, a null, and a record without a value key.
+    body = ('[{"page":1},[{"indicator":{"id":"AG.LND.PRCP.MM","value":"Rain"},'
+            '"country":{"id":"A","value":"Aland"},"date":"2015","value":534.0},'
+            '{"indicator":{"id":"X"},"country":{"value":"B"},"date":"2014","value":7.1e-06},'
+            '{"indicator":{"id":"X"},"country":{"value":"C"},"date":"2013","value":null},'
+            '{"indicator":{"id":"X"},"country":{"value":"D"},"date":"2012","value":100.0040}]]')
+    pages = spark.createDataFrame([(1, "p/worldbankPrecipitationCountries.json", None, body)],
+                                  "page_id long, file_path string, fetched_at timestamp, body string")
+    got = [(r.record_pos, r.value_text, r.value) for r in
+           indicators.records(pages).orderBy("record_pos").collect()]
+    assert [(p, t) for p, t, _ in got] == [(1, "534.0"), (2, "7.1e-06"), (3, None), (4, "100.0040")]
+    assert [v for _, _, v in got] == [Decimal("534"), Decimal("0.0000071"), None, Decimal("100.004")]
+    missing = body.replace(',"value":100.0040}', '}')
+    pages2 = spark.createDataFrame([(2, "p/x.json", None, missing)],
+                                   "page_id long, file_path string, fetched_at timestamp, body string")
+    texts = [r.value_text for r in indicators.records(pages2).orderBy("record_pos").collect()]
+    assert texts[0] == "534" and texts[3] is None
