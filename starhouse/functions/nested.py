@@ -25,6 +25,13 @@ def or_empty(c) -> Column:
     return F.coalesce(_col(c), F.array().cast("array<string>"))
 
 
+def size_or_zero(c) -> Column:
+    """Number of elements, 0 for a missing list (whatever the session's
+    legacy size-of-NULL setting)."""
+    col = _col(c)
+    return F.when(col.isNull(), F.lit(0)).otherwise(F.size(col))
+
+
 def concat_children(c) -> Column:
     """All texts of a repeated child concatenated with no separator."""
     return F.array_join(or_empty(c), "")

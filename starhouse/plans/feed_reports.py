@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.nested import concat_children, first_child
+from ..functions.nested import concat_children, first_child, size_or_zero
 from ..functions.numbers import WIDE, exact_mean, masked_number
 from ..functions.text import normalize_key, tokens_with_repeats, token_count
 from ..operators.ranks import rank_by_value
@@ -81,7 +81,7 @@ def xml_document_profile(staged: DataFrame, parsed: DataFrame) -> DataFrame:
     the parse), and the pruned text's size in KB and line count."""
     text = F.col("dados_xml")
     counts = parsed.select(
-        "fonte", *[F.coalesce(F.size(f"geo.{kind}"), F.lit(0)).cast("int").alias(out)
+        "fonte", *[size_or_zero(f"geo.{kind}").cast("int").alias(out)
                    for kind, out in (("country", "countries"), ("organization", "organizations"),
                                      ("sea", "seas"), ("airport", "airports"))])
     sizes = staged.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.nested import json_elements, json_text
+from ..functions.nested import json_elements, json_text, size_or_zero
 from ..functions.text import base_name, normalize_key
 
 # Indicator codes the warehouse reads, with the file each is landed under.
@@ -83,7 +83,7 @@ def records(pages: DataFrame) -> DataFrame:
     parsed = parsed_pages(pages).filter(F.col("doc").isNotNull())
     recs = json_elements("doc", "$[1]")
     # Written value texts line up with the records when there is one per record.
-    aligned = F.size("value_texts") == F.size(recs)
+    aligned = recs.isNotNull() & (size_or_zero("value_texts") == size_or_zero(recs))
     return parsed.select(
         "page_id", "fetched_at", "file_path", base_name("file_path").alias("source"),
         F.when(aligned, F.col("value_texts")).alias("value_texts"),
@@ -148,6 +148,6 @@ def page_shapes(pages: DataFrame) -> DataFrame:
         base_name("file_path").alias("source"), "country_code",
         is_error.alias("is_error"),
         (~is_error & second_records.isNull()).alias("is_empty"),
-        F.coalesce(F.size(second_records), F.lit(0)).cast("long").alias("records"),
+        size_or_zero(second_records).cast("long").alias("records"),
         null_values.alias("null_values"),
     )
