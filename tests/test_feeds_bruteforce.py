@@ -155,3 +155,56 @@ def test_star_matches_brute_force(spark, scale):
                    for r in wh.table("ft_weather_metrics").collect()}
     assert got_weather == weather
     assert jobs.validate_star_integrity(spark, folder).count() == 0
+
+
+def _mask(text, int_digits, frac_digits):
+    pattern = rf"[+-]?(?=\.?[0-9])[0-9]{{0,{int_digits}}}(\.[0-9]{{0,{frac_digits}}})?"
+    return Decimal(text) if text is not None and re.fullmatch(pattern, text) else None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reports_match_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    survey = survey_rows(folder)
+    entities = countries(folder)
+    named = [(first_text(el, "name"), el) for kind, el in entities
+             if kind == "country" and el.find("name") is not None]
+    names = {_key(nm) for nm, _ in named}
+    regions = {}
+    for s in survey:
+        regions.setdefault(_key(s["name"]), []).append(s["region"] or "N/A")
+    by_region = {}
+    for s in survey:
+        if _key(s["name"]) in names and s["score"] is not None:
+            for region in regions[_key(s["name"])]:
+                by_region.setdefault(region, []).append(s["score"])
+    want = {r: (_q(sum(v) / len(v), 3), len(v)) for r, v in by_region.items()}
+    got = {r.region: (r.avg_happiness, r.country_count)
+           for r in jobs.region_happiness(spark, folder).collect()}
+    assert got == want
+
+    high = []
+    for kind, el in entities:
+        if kind != "country":
+            continue
+        text = first_text(el, "unemployment")
+        rate = _mask(text, 3, 3)
+        if rate is not None and rate > 20:
+            high.append((first_text(el, "name") if el.find("name") is not None else None,
+                         first_text(el, "government"), text, rate))
+    got_high = [(r.country_name, r.government, r.unemployment)
+                for r in jobs.xml_high_unemployment(spark, folder).collect()]
+    assert sorted(got_high, key=str) == sorted([h[:3] for h in high], key=str)
+    rates = [_mask(t, 3, 3) for _, _, t in got_high]
+    assert rates == sorted(rates, reverse=True)
+
+    members = [(first_text(el, "name") if el.find("name") is not None else None,
+                len(el.get("memberships").split()))
+               for kind, el in entities
+               if kind == "country" and "org-UN" in (el.get("memberships") or "")]
+    counts = [n for _, n in members]
+    want_rank = sorted(((nm, n, 1 + sum(1 for m in counts if m > n)) for nm, n in members),
+                       key=str)
+    got_rank = sorted((tuple(r) for r in jobs.membership_leaderboard(spark, folder).collect()),
+                      key=str)
+    assert got_rank == want_rank
