@@ -208,3 +208,63 @@ def test_reports_match_brute_force(spark, scale):
     got_rank = sorted((tuple(r) for r in jobs.membership_leaderboard(spark, folder).collect()),
                       key=str)
     assert got_rank == want_rank
+
+
+def indicator_records(folder):
+    out = []
+    for p in _table(folder, "indicator_pages"):
+        doc = json.loads(p["body"], parse_float=Decimal)
+        if not isinstance(doc, list) or len(doc) < 2 or not isinstance(doc[1], list):
+            continue
+        for pos, rec in enumerate(doc[1], start=1):
+            ind = _key((rec.get("indicator") or {}).get("id"))
+            if ind not in ("EN.ATM.PM25.MC.M3", "AG.LND.PRCP.MM", "AG.SRF.TOTL.K2"):
+                continue
+            try:
+                year = int(str(rec.get("date")).strip())
+            except ValueError:
+                year = None
+            value = rec.get("value")
+            out.append({"ind": ind, "year": year, "key": _key((rec.get("country") or {}).get("value")),
+                        "value": None if value is None else Decimal(value),
+                        "order": (p["fetched_at"], p["page_id"], pos)})
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_indicator_analytics_match_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    dim = expected_star(folder)[0]
+    rows_by_key = {}
+    for nm, region in dim:
+        rows_by_key.setdefault(_key(nm), []).append((nm, region))
+    recs = indicator_records(folder)
+
+    coverage = {}
+    for r in recs:
+        c = coverage.setdefault((r["ind"], r["year"]), [0, 0, set()])
+        c[0] += 1
+        if r["value"] is not None:
+            c[1] += 1
+            c[2].update(rows_by_key.get(r["key"], []))
+    want = {k: (a, b, len(s)) for k, (a, b, s) in coverage.items()}
+    got = {(r.indicator_id, r.year): (r.records, r.non_null, r.countries)
+           for r in jobs.indicator_coverage(spark, folder).collect()}
+    assert got == want
+
+    values, latest = {}, {}
+    for r in recs:
+        for nm in {nm for nm, _ in rows_by_key.get(r["key"], [])}:
+            k = (nm, r["ind"], r["year"])
+            if r["value"] is not None:
+                values.setdefault(k, set()).add(r["value"])
+            if k not in latest or r["order"] > latest[k]["order"]:
+                latest[k] = r
+    want_conflicts = {k: (len(v), min(v), max(v)) for k, v in values.items() if len(v) > 1}
+    got_conflicts = {(r.nm_country, r.indicator_id, r.year): (r.distinct_values, r.min_value,
+                                                              r.max_value)
+                     for r in jobs.conflicting_readings(spark, folder).collect()}
+    assert got_conflicts == want_conflicts
+    got_latest = {(r.nm_country, r.indicator_id, r.year): r.value
+                  for r in jobs.latest_indicator_values(spark, folder).collect()}
+    assert got_latest == {k: r["value"] for k, r in latest.items()}
