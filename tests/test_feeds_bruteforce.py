@@ -268,3 +268,25 @@ def test_indicator_analytics_match_brute_force(spark, scale):
     got_latest = {(r.nm_country, r.indicator_id, r.year): r.value
                   for r in jobs.latest_indicator_values(spark, folder).collect()}
     assert got_latest == {k: r["value"] for k, r in latest.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_weather_rollup_matches_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    weather = expected_star(folder)[5]
+    groups = {}
+    for ((nm, region), _year), (air, rain) in weather.items():
+        for key in ((nm, region), (nm, None), (None, None)):
+            g = groups.setdefault(key, ([], []))
+            if air is not None:
+                g[0].append(air)
+            if rain is not None:
+                g[1].append(rain)
+
+    def mean(values):
+        return _q(sum(values) / len(values), 2) if values else None
+
+    want = {k: (mean(a), mean(r)) for k, (a, r) in groups.items()}
+    got = {(r.country, r.region): (r.avg_air_quality, r.avg_precipitation)
+           for r in jobs.weather_rollup(spark, folder).collect()}
+    assert got == want
