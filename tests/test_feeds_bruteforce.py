@@ -290,3 +290,28 @@ def test_weather_rollup_matches_brute_force(spark, scale):
     got = {(r.country, r.region): (r.avg_air_quality, r.avg_precipitation)
            for r in jobs.weather_rollup(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_happiness_ranks_match_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    dim = expected_star(folder)[0]
+    rows_by_key = {}
+    for nm, region in dim:
+        rows_by_key.setdefault(_key(nm), []).append((nm, region))
+    facts = [(row, s["score"]) for s in survey_rows(folder)
+             for row in rows_by_key.get(_key(s["name"]), [])]
+
+    def before(score, pool):
+        # NULL ranks first; otherwise every NULL and every larger score comes before.
+        if score is None:
+            return 0
+        return sum(1 for x in pool if x is None or x > score)
+
+    scores = [s for _, s in facts]
+    want = sorted(((nm, region, before(s, scores) + 1,
+                    before(s, [x for (_, r), x in facts if r == region]) + 1)
+                   for (nm, region), s in facts), key=str)
+    got = sorted(((r.country, r.region, r.global_rank, r.regional_rank)
+                  for r in jobs.happiness_ranks(spark, folder).collect()), key=str)
+    assert got == want
