@@ -315,3 +315,47 @@ def test_happiness_ranks_match_brute_force(spark, scale):
     got = sorted(((r.country, r.region, r.global_rank, r.regional_rank)
                   for r in jobs.happiness_ranks(spark, folder).collect()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quality_reports_match_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    entities = countries(folder)
+    known = {_key(el.get("car_code")) for kind, el in entities if kind == "country"} - {None}
+    codes = Counter()
+    for kind, el in entities:
+        if kind == "organization":
+            for t in " ".join(m.get("country") or "" for m in el.findall("members")).upper().split(" "):
+                if t and t not in known:
+                    codes[("organization", t)] += 1
+        elif kind == "sea":
+            for t in (el.get("country") or "").upper().split(" "):
+                if t and t not in known:
+                    codes[("sea", t)] += 1
+        elif kind == "airport":
+            code = _key(el.get("country"))
+            if code and code not in known:
+                codes[("airport", code)] += 1
+    got = {(r.kind, r.code): r.occurrences
+           for r in jobs.unresolved_member_codes(spark, folder).collect()}
+    assert got == dict(codes)
+
+    dim = expected_star(folder)[0]
+    dim_keys = {_key(nm) for nm, _ in dim}
+    unmatched = Counter()
+    for s in survey_rows(folder):
+        if s["name"] is not None and _key(s["name"]) not in dim_keys:
+            unmatched[("survey", s["name"])] += 1
+    for p in _table(folder, "indicator_pages"):
+        doc = json.loads(p["body"], parse_float=Decimal)
+        if not isinstance(doc, list) or len(doc) < 2 or not isinstance(doc[1], list):
+            continue
+        for rec in doc[1]:
+            ind = _key((rec.get("indicator") or {}).get("id"))
+            name = (rec.get("country") or {}).get("value")
+            if ind in ("EN.ATM.PM25.MC.M3", "AG.LND.PRCP.MM") and rec.get("value") is not None \
+                    and _key(name) not in dim_keys:
+                unmatched[("indicator", name)] += 1
+    got_names = {(r.feed, r.name): r.occurrences
+                 for r in jobs.unmatched_feed_names(spark, folder).collect()}
+    assert got_names == dict(unmatched)
