@@ -359,3 +359,41 @@ def test_quality_reports_match_brute_force(spark, scale):
     got_names = {(r.feed, r.name): r.occurrences
                  for r in jobs.unmatched_feed_names(spark, folder).collect()}
     assert got_names == dict(unmatched)
+
+
+SURVEY_SCALES = [("Happiness Rank", "rank_geral", None), ("Country", "country_name", None),
+                 ("Region", "region", None), ("Happiness Score", "happiness_score", 3),
+                 ("Standard Error", "standard_error", 5),
+                 ("Economy (GDP per Capita)", "gdp_per_capita", 3), ("Family", "social_support", 3),
+                 ("Health (Life Expectancy)", "life_expectancy", 3), ("Freedom", "freedom", 3),
+                 ("Generosity", "generosity", 3),
+                 ("Trust (Government Corruption)", "corruption_percept", 3),
+                 ("Dystopia Residual", "dystopia_residual", 5)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_survey_staging_matches_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    by_file = {}
+    for r in _table(folder, "survey_lines"):
+        by_file.setdefault(r["file_path"], []).append(r)
+    want = []
+    for lines in by_file.values():
+        lines.sort(key=lambda r: r["line_no"])
+        texts = [t for t in (re.sub(r"\r$", "", r["line"]) for r in lines) if t.strip()]
+        header = [h.strip() for h in next(csv.reader([texts[0]]))]
+        for t in texts[1:]:
+            rec = dict(zip(header, next(csv.reader([t]))))
+            row = []
+            for head, _, places in SURVEY_SCALES:
+                text = (rec.get(head) or "").strip() or None
+                if head == "Happiness Rank":
+                    row.append(int(text))
+                elif places is None or text is None:
+                    row.append(text)
+                else:
+                    row.append(_q(Decimal(text), places))
+            want.append(tuple(row))
+    got = [tuple(r) for r in jobs.stage_survey_csv(spark, folder)
+           .select(*[c for _, c, _ in SURVEY_SCALES]).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
