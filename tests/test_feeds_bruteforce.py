@@ -397,3 +397,47 @@ def test_survey_staging_matches_brute_force(spark, scale):
     got = [tuple(r) for r in jobs.stage_survey_csv(spark, folder)
            .select(*[c for _, c, _ in SURVEY_SCALES]).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+FACT_FROM_SURVEY = [("Happiness Score", 3), ("Economy (GDP per Capita)", 3), ("Freedom", 3),
+                    ("Trust (Government Corruption)", 3), ("Generosity", 3),
+                    ("Health (Life Expectancy)", 3), ("Family", 3), ("Dystopia Residual", 5)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_country_fact_matches_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    dim = expected_star(folder)[0]
+    rows_by_key = {}
+    for nm, region in dim:
+        rows_by_key.setdefault(_key(nm), []).append((nm, region))
+    xml = {}
+    for kind, el in countries(folder):
+        if kind == "country" and el.find("name") is not None:
+            pops = el.findall("population")
+            rates = [first_text(el, t) for t in ("infant_mortality", "unemployment", "inflation")]
+            xml[_key(first_text(el, "name"))] = (
+                int(pops[-1].text.strip()) if pops else None,
+                [None if t is None else _q(Decimal(t.strip()), 4) for t in rates])
+    want = []
+    by_file = {}
+    for r in _table(folder, "survey_lines"):
+        by_file.setdefault(r["file_path"], []).append(r)
+    for lines in by_file.values():
+        lines.sort(key=lambda r: r["line_no"])
+        texts = [t for t in (re.sub(r"\r$", "", r["line"]) for r in lines) if t.strip()]
+        header = [h.strip() for h in next(csv.reader([texts[0]]))]
+        for t in texts[1:]:
+            rec = dict(zip(header, next(csv.reader([t]))))
+            key = _key((rec.get("Country") or "").strip())
+            measures = []
+            for head, places in FACT_FROM_SURVEY:
+                text = (rec.get(head) or "").strip()
+                measures.append(_q(_q(Decimal(text), places), 4) if text else None)
+            pop, rates = xml.get(key, (None, [None, None, None]))
+            for row in rows_by_key.get(key, []):
+                want.append((row, 2015, pop, *measures, *rates))
+    wh = current_warehouse(spark, folder)
+    names = {r.id_country: (r.nm_country, r.region) for r in wh.table("dim_country").collect()}
+    got = [(names[r.id_country], *tuple(r)[1:]) for r in wh.table("ft_country_metrics").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
