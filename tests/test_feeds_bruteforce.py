@@ -441,3 +441,30 @@ def test_country_fact_matches_brute_force(spark, scale):
     names = {r.id_country: (r.nm_country, r.region) for r in wh.table("dim_country").collect()}
     got = [(names[r.id_country], *tuple(r)[1:]) for r in wh.table("ft_country_metrics").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def _canon(el):
+    """An element as comparable data: tag, attributes, stripped text, children."""
+    return (el.tag, sorted(el.attrib.items()), (el.text or "").strip(),
+            [_canon(c) for c in el], (el.tail or "").strip())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_pruned_documents_match_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    want = {}
+    for d in _table(folder, "geo_documents"):
+        body = "\n".join(line for line in d["body"].split("\n") if "<!DOCTYPE" not in line)
+        root = ET.fromstring(body.encode("utf-8"))
+        kept = [c for kind in ("country", "organization", "sea", "airport") for c in root.findall(kind)]
+        for c in kept:
+            c.tail = None
+        want[d["file_path"].rsplit("/", 1)[-1]] = [_canon(c) for c in kept]
+    got = {}
+    for r in jobs.stage_geo_xml(spark, folder).collect():
+        root = ET.fromstring(r.dados_xml.encode("utf-8"))
+        assert root.tag == "mondial"
+        for c in root:
+            c.tail = None
+        got[r.fonte] = [_canon(c) for c in root]
+    assert got == want
