@@ -45,8 +45,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.explode("digest_freqItems").alias("digest"))
     # Candidates may be infrequent: exact counts over all rows decide.
     winners = (digests.join(F.broadcast(frequent), "digest").groupBy("digest").agg(*groups)
-               .join(F.broadcast(digests.agg((F.count(F.lit(1)) * F.lit(support)).alias("least"))),
-                     F.col("group_size") >= F.col("least")).drop("least").checkpoint())
+               .where(F.col("group_size") >= digests.count() * support).checkpoint())
     hot = digests.join(F.broadcast(winners), "digest")
     rest = digests.join(F.broadcast(winners.select("digest")), "digest", "left_anti")
     cold = rest.join(rest.groupBy("digest").agg(*groups), "digest")
