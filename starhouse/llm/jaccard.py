@@ -7,7 +7,7 @@ it is never formed:
 * A pair alike enough must share one of its rarest n-grams: of n, all but the
   required overlap plus one. Only those columns are kept; rarity is estimated over all
   documents.
-* Columns with the same documents are one column.
+* Columns with the same first document are one column.
 * Each row has a parity sketch, a bit per group of n-grams. Two rows differ in at least as
   many n-grams as their sketches in bits, which, like their sizes, bounds the overlap
   from above. Pairs below the required overlap are discarded there; exact overlaps
@@ -74,7 +74,7 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 def parity_sketch(grams: np.ndarray) -> bytes:
     """A bit per group of n-grams, set if the set holds an odd number of them."""
-    bits = 1 << max(6, int(len(grams)).bit_length())
+    bits = 1 << max(6, int(4 * len(grams)).bit_length())
     return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -178,7 +178,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                     [part.column(0), pa.array([s.tobytes() for s in ngram_sets(part.column(1), n)], pa.binary())], ["doc", "grams"])
 
     wanted = pairs.select(F.col("a").alias("doc")).unionByName(pairs.select(F.col("b").alias("doc"))).distinct()
-    grams = texts.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", "text").mapInArrow(sets, "doc long, grams binary").checkpoint()
+    grams = texts.join(wanted, "doc", "left_semi").select("doc", "text").mapInArrow(sets, "doc long, grams binary").checkpoint()
     both = (pairs.join(grams.select(F.col("doc").alias("a"), F.col("grams").alias("set_a")), "a")
             .join(grams.select(F.col("doc").alias("b"), F.col("grams").alias("set_b")), "b"))
     return both.mapInArrow(_overlaps(percent), "a long, b long").checkpoint()
@@ -189,30 +189,30 @@ def link_documents(texts: DataFrame, rows: DataFrame, n: int, percent: int, bloc
     connected by similar pairs."""
     spark = texts.sparkSession
     tokens = rows.select("doc", F.explode("rare").alias("gram"))
-    columns = (tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min("doc").alias("first"),
-                                          F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
-               .where("members > 1").groupBy("members", "first", "x", "y").agg(F.min("gram").alias("gram"))
-               .select("gram", "members", "first"))
-    members = tokens.join(columns, "gram").checkpoint()
+    shared = (tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min("doc").alias("first"))
+              .where("members > 1").select("gram", "first"))
+    columns = tokens.join(shared, "gram").where("doc <> first").select("first", "doc").distinct().checkpoint()
     release(spark)
 
-    sketched = rows.select("doc", "size", "sketch")
-    side = lambda name: sketched.select(*[F.col(c).alias(f"{d}_{name}" if d else name) for c, d in (("doc", ""), ("size", "size"), ("sketch", "sketch"))])
-    stars = (members.where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct()
-             .join(side("a"), "a").join(side("b"), "b").mapInArrow(_sketches_allow(percent), "a long, b long").checkpoint())
+    def sketched(name: str, side: str) -> DataFrame:
+        return rows.select(F.col("doc").alias(name), F.col("size").alias(f"size{side}"), F.col("sketch").alias(f"sketch{side}"))
+
+    stars = (columns.select(F.col("first").alias("a"), F.col("doc").alias("b"))
+             .join(sketched("a", "_a"), "a").join(sketched("b", "_b"), "b")
+             .mapInArrow(_sketches_allow(percent), "a long, b long").checkpoint())
     links = _verified(stars, texts, n, percent)
     release(spark)
 
     labels = connected_components(links)
-    labelled = (members.where("members > 2").join(labels.withColumnRenamed("node", "doc"), "doc", "left")
+    labelled = (columns.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
                 .withColumn("component", F.coalesce("component", "doc")).checkpoint())
-    open_columns = labelled.groupBy("gram").agg((F.min("component") < F.max("component")).alias("open")).where("open").select("gram")
-    parts = F.ceil(F.col("members") / block).cast("int")
-    part = F.pmod(F.xxhash64("doc"), parts).cast("int")
+    unsettled = (labelled.groupBy("first").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("first", F.ceil(F.col("members") / block).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
     # A document meets every part of its column: once as a row of the product, once as a column.
-    blocks = (labelled.join(open_columns, "gram").join(sketched, "doc")
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .groupBy("gram", F.least(part, "other").alias("i"), F.greatest(part, "other").alias("j"))
+    blocks = (labelled.join(unsettled, "first").join(sketched("doc", ""), "doc")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .groupBy("first", F.least(part, "other").alias("i"), F.greatest(part, "other").alias("j"))
               .agg(F.collect_list(F.struct("doc", "size", "component", "sketch")).alias("docs")))
     rest = blocks.select("docs").mapInArrow(_block_pairs(percent), "a long, b long").distinct().checkpoint()
     release(spark)
@@ -227,23 +227,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, n: int = 5, id_col: str
     linked when their sets of ``n``-word sequences have a Jaccard similarity of at least
     ``percent``; a group is what links connect. Returns (doc_id, n_shingles,
     component_id), the latter being the smallest id of the group. Null texts and
-    texts without words have no sequences and stand alone. Null ids come back null, and
-    repeated ids are expected to repeat their text. Other columns are ignored.
+    texts without words have no sequences and stand alone. Null ids come back null. Rows
+    that share an id count as one document, linked by any of their texts. Other columns are ignored.
     """
     spark = docs.sparkSession
     prepare(spark)
     no_id = F.lit(-(1 << 63)).cast("long")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     frequency = spark.sparkContext.broadcast(_frequencies(texts, n))
-    all_rows = texts.mapInArrow(_rows(n, percent, frequency),
-                                "doc long, size long, digest binary, rare array<long>, sketch binary").checkpoint()
-    sets = all_rows.where("size > 0").groupBy("digest").agg(F.min("doc").alias("doc"))
-    rows = all_rows.join(sets, ["digest", "doc"], "left_semi").dropDuplicates(["doc"]).checkpoint()
+    described = texts.mapInArrow(_rows(n, percent, frequency),
+                                 "doc long, size long, digest binary, rare array<long>, sketch binary").checkpoint()
+    sizes = described.select("doc", "size", "digest").checkpoint()
+    sets = sizes.where("size > 0").groupBy("digest").agg(F.min("doc").alias("doc"))
+    rows = (described.where("size > 0").join(sets.select("doc"), "doc", "left_semi")
+            .select("doc", "size", "rare", "sketch").checkpoint())
+    del described
     release(spark)
 
     groups = connected_components(link_documents(texts, rows, n, percent))
     of_set = (sets.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
               .select("digest", F.coalesce("component", "doc").alias("component")))
     known = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc"))
-    return (all_rows.select("doc", "size", "digest").join(of_set, "digest", "left")
+    return (sizes.join(of_set, "digest", "left")
             .select(F.nullif("doc", no_id).alias("doc_id"), F.col("size").alias("n_shingles"), F.nullif(known, no_id).alias("component_id")))
