@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_dir
 
@@ -42,3 +42,25 @@ def release(spark: SparkSession) -> None:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new path in the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Tables written to the shared checkpoint folder, deleted on leaving. They take
+    a fraction of the space of a checkpoint, which isn't compressed."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.tables = spark, scratch_folder(spark, name), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """``table`` as written; its lineage ends here."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        table.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __exit__(self, *error) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,13 +14,15 @@ Sorting all positions of a corpus would need many times its size. Instead:
    anchor; a run alone in its bucket holds nothing that recurs.
 2. Buckets are refined by the whole text under a run. If it occurs twice, so does
    every window of the run.
-3. Only runs at the edge of a recurring passage are left, a few hundredths of the
-   text. Their windows are compared one by one.
+3. Runs at the edge of a recurring passage are left, a few hundredths of the text. They
+   are cut into shorter runs, aligned by the anchor, and go through the same two steps:
+   first sixteen windows at a time, then one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .cluster import prepare, release
+from .cluster import Scratch, prepare, release
 from .words import text_chunks
 
 LENGTH = 400
@@ -64,10 +66,10 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], back[width - 1:width - 1 + n])
 
 
-def anchored_runs(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, last window, anchor identifier) of each run of windows in a
-    chunk of texts, and the identifiers of all windows."""
-    windows, halves = bucket_pointers(data, length)[:2]
+def anchored_runs(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(first window, last window, anchor, anchor's identifier) of each run of windows
+    in a chunk of texts."""
+    halves = bucket_pointers(data, (length + 1) // 2)[0]
     half = (length + 1) // 2
     # The place in the low bits makes the leftmost of equal anchors the smallest.
     bits = np.uint64(max(1, int(len(data)).bit_length()))
@@ -84,47 +86,67 @@ def anchored_runs(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[n
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    return first, last, halves[anchor[first].astype(np.int64)], windows
+    anchor = anchor[first].astype(np.int64)
+    return first, last, anchor, halves[anchor]
 
 
+def shorter_runs(data: np.ndarray, length: int, grain: int, first: np.ndarray, n: np.ndarray,
+                 anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut runs into pieces of up to ``grain`` windows whose distances to the anchor start
+    at a multiple of it: (first, n, anchor, core, hull) of each piece. ``core`` identifies
+    the text that all windows of a full piece share, ``hull`` the text under this one."""
+    windows, halves = bucket_pointers(data, length)[:2]
+    run = np.repeat(np.arange(len(n)), n)
+    window = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    step = (anchor[run] - window) // grain
+    start = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (step[1:] != step[:-1])])
+    count = np.diff(np.r_[start, len(window)])
+    anchor, begin = anchor[run[start]], window[start]
+    shared = anchor - step[start] * grain
+    end = shared + length - grain + 1 - (length + 1) // 2
+    core = halves[shared] * _SPREAD + halves[end]
+    hull = (windows[begin] * _SPREAD + windows[begin + count - 1]) * _MIX + count.astype(np.uint64)
+    return begin, count, anchor, core ^ (core >> np.uint64(31)), hull ^ (hull >> np.uint64(31))
+
+
+GRAINS = (16, 1)
 _KEY = ["doc", "part"]
-_RUNS = "doc long, part int, first int, n int, bucket long, hull long"
+_NAMES = ["doc", "part", "first", "n", "anchor", "core", "hull"]
+_RUNS = "doc long, part int, first int, n int, anchor int, core long, hull long"
 
 
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view("<i8"))
+def _batch(doc, part, first, n, anchor, core, hull) -> pa.RecordBatch:
+    number = lambda x, kind: pa.array(np.ascontiguousarray(x).astype(kind, copy=False))
+    return pa.RecordBatch.from_arrays(
+        [number(doc, np.int64), number(part, np.int32), number(first, np.int32), number(n, np.int32),
+         number(anchor, np.int32), pa.array(core.view("<i8")), pa.array(hull.view("<i8"))], _NAMES)
 
 
 def _runs(length: int):
+    """The anchored runs of every text."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, parts = (batch.column(k).to_numpy() for k in (0, 1))
             for row, offsets, data in text_chunks(batch.column(2)):
-                first, last, bucket, _ = anchored_runs(offsets, data, length)
+                first, last, anchor, core = anchored_runs(offsets, data, length)
                 text = memoryview(data.tobytes())
                 hull = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
                 of = np.searchsorted(offsets, first, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[row + of]), pa.array(parts[row + of]), pa.array((first - offsets[of]).astype(np.int32)),
-                     pa.array((last - first + 1).astype(np.int32)), _long(bucket), _long(np.array(hull, np.uint64))],
-                    ["doc", "part", "first", "n", "bucket", "hull"])
+                yield _batch(docs[row + of], parts[row + of], first - offsets[of], last - first + 1,
+                             anchor - offsets[of], core, np.array(hull, np.uint64))
     return emit
 
 
-def _windows(length: int):
-    """The single windows of the runs listed with each text."""
+def _cut_runs(length: int, grain: int):
+    """The runs listed with each text, cut into shorter ones."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 data = np.frombuffer(batch.column(2)[i].as_py(), np.uint8)
-                ids = bucket_pointers(data, length)[0]
                 runs = batch.column(3)[i].values
-                first, n, bucket = (runs.field(k).to_numpy() for k in range(3))
-                at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[i], len(at)), pa.repeat(batch.column(1)[i], len(at)),
-                     pa.array(at.astype(np.int32)), pa.array(np.repeat(bucket, n)), _long(ids[at])],
-                    ["doc", "part", "first", "bucket", "window"])
+                pieces = shorter_runs(data, length, grain, *(runs.field(k).to_numpy().astype(np.int64) for k in range(3)))
+                doc, part = (np.full(len(pieces[0]), batch.column(k)[i].as_py()) for k in (0, 1))
+                yield _batch(doc, part, *pieces)
     return emit
 
 
@@ -139,29 +161,28 @@ def recurring_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc, part, spans) of documents with recurring strings; ``spans`` lists runs
     (first, n) of recurring windows by their first byte."""
     spark = docs.sparkSession
-    runs = docs.where(F.length("text") >= length).mapInArrow(_runs(length), _RUNS).checkpoint()
-    buckets = (runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"),
-                                          (F.min("hull") == F.max("hull")).alias("alike"))
-               .where("members > 1").select("bucket", "alike"))
-    shared = runs.join(buckets, "bucket").checkpoint()
-    del runs
-    mixed = shared.where(~F.col("alike"))
-    hulls = (mixed.groupBy("bucket", "hull")
-             .agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("first", "n", *_KEY)).alias("run")).checkpoint())
-    whole = mixed.join(hulls.where("members > 1").select("bucket", "hull"), ["bucket", "hull"]).select(*_KEY, "first", "n")
-    release(spark)
-
-    # One run of each kind will do to find its windows elsewhere.
-    edges = (hulls.select("run.*", "bucket").groupBy(*_KEY)
-             .agg(F.collect_list(F.struct("first", "n", "bucket")).alias("runs")))
-    single = (docs.join(edges, _KEY).select(*_KEY, "text", "runs")
-              .mapInArrow(_windows(length), "doc long, part int, first int, bucket long, window long").checkpoint())
-    release(spark)
-    again = single.groupBy("bucket", "window").agg(F.count(F.lit(1)).alias("members")).where("members > 1") \
-        .drop("members")
-    spans = (shared.where("alike").select(*_KEY, "first", "n").unionByName(whole)
-             .unionByName(single.join(again, ["bucket", "window"]).select(*_KEY, "first", F.lit(1).alias("n")))
-             .groupBy(*_KEY).agg(F.collect_list(F.struct("first", "n")).alias("spans")).checkpoint())
+    found = []
+    with Scratch(spark, "runs") as scratch:
+        runs = scratch.keep(docs.where(F.octet_length("text") >= length).mapInArrow(_runs(length), _RUNS))
+        for grain in (*GRAINS, None):
+            buckets = (runs.groupBy("core").agg(F.count(F.lit(1)).alias("members"), (F.min("hull") == F.max("hull")).alias("alike"))
+                       .where("members > 1").select("core", "alike"))
+            shared = scratch.keep(runs.join(buckets, "core"))
+            found.append(shared.where("alike").select(*_KEY, "first", "n"))
+            release(spark)
+            if grain is None:
+                break  # single windows with a common core are alike
+            mixed = shared.where(~F.col("alike"))
+            hulls = scratch.keep(mixed.groupBy("core", "hull").agg(
+                F.count(F.lit(1)).alias("members"), F.min(F.struct("first", "n", "anchor", *_KEY)).alias("run")))
+            whole = hulls.where("members > 1").select("core", "hull")
+            found.append(mixed.join(whole, ["core", "hull"]).select(*_KEY, "first", "n"))
+            # One run of each kind will do to find its windows elsewhere.
+            edges = hulls.select("run.*").groupBy(*_KEY).agg(F.collect_list(F.struct("first", "n", "anchor")).alias("runs"))
+            runs = scratch.keep(docs.join(edges, _KEY).select(*_KEY, "text", "runs").mapInArrow(_cut_runs(length, grain), _RUNS))
+            release(spark)
+        spans = reduce(DataFrame.unionByName, found)
+        spans = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "n")).alias("spans")).checkpoint()
     release(spark)
     return spans
 
