@@ -25,6 +25,7 @@ from .cluster import prepare
 from .words import ALPHANUMERIC, split_words, text_chunks
 
 BLOCK = 64
+LEAST_LIFT = 3.0
 
 
 def word_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -107,15 +108,15 @@ class ExampleIndex:
 
 
 def telling_words(examples: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The words that toxic texts hold more often, by a chi-squared test that
-    allows for the number of words tried."""
+    """The words that toxic texts hold ``LEAST_LIFT`` times as often as others, by a
+    chi-squared test that allows for the number of words tried."""
     words, at = np.unique(np.concatenate([e[0] for e in examples]), return_inverse=True)
     label = np.repeat(toxic, [len(e[0]) for e in examples]).astype(bool)
     a, b = np.bincount(at[label], minlength=len(words)), np.bincount(at[~label], minlength=len(words))
     p, q = toxic.sum(), len(toxic) - toxic.sum()
     with np.errstate(divide="ignore", invalid="ignore"):
         chi2 = (a * (q - b) - b * (p - a)) ** 2.0 * (p + q) / (p * q * (a + b) * (p + q - a - b))
-    chi2 = np.where((a / max(p, 1) > b / max(q, 1)) & np.isfinite(chi2), chi2, 0)
+    chi2 = np.where((a / max(p, 1) >= LEAST_LIFT * b / max(q, 1)) & np.isfinite(chi2), chi2, 0)
     order = np.argsort(-chi2, kind="stable")[:most]
     return np.sort(words[order[chi2[order] >= 2 * np.log(len(words))]])
 
@@ -142,7 +143,7 @@ def word_frequencies(texts: DataFrame, words: np.ndarray) -> tuple[int, np.ndarr
 
 
 def build_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], sizes: dict[int, int], frequencies,
-                most_words: int = 4096, k: int = 15) -> ExampleIndex:
+                most_words: int = 256, k: int = 15) -> ExampleIndex:
     """Index (id, label, words, counts) examples, drawn from ``sizes[label]`` labelled
     texts. ``frequencies(words)`` gives the number of texts and those with each word."""
     toxic = np.array([e[1] for e in examples], float)
