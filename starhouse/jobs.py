@@ -275,6 +275,20 @@ def approx_air_quality_quantiles(spark, feeds_dir):
         *_star(spark, feeds_dir, "ft_weather_metrics", "dim_country"))
 
 
+def happiness_correlations(spark, feeds_dir):
+    return rp.happiness_correlations(
+        *_star(spark, feeds_dir, "ft_country_metrics", "ft_weather_metrics", "dim_country"))
+
+
+def weather_trends(spark, feeds_dir):
+    return rp.weather_trends(*_star(spark, feeds_dir, "ft_weather_metrics", "dim_country"))
+
+
+def population_density(spark, feeds_dir):
+    fact, dim, records = _star(spark, feeds_dir, "ft_country_metrics", "dim_country", "indicator_records")
+    return rp.population_density(fact, dim, fr.latest_indicator_values(records, dim))
+
+
 # --- feed reports -----------------------------------------------------------
 
 def xml_members_of(spark, feeds_dir, org: str = fr.DEFAULT_ORG):
@@ -346,6 +360,15 @@ def unmatched_feed_names(spark, feeds_dir):
                                           "dim_country"))
 
 
+def resolve_alternative_names(spark, feeds_dir):
+    return fr.resolve_alternative_names(unmatched_feed_names(spark, feeds_dir),
+                                        _t(spark, feeds_dir, "geo_country"))
+
+
+def indicator_revisions(spark, feeds_dir):
+    return fr.indicator_revisions(*_star(spark, feeds_dir, "pages_parsed", "indicator_records"))
+
+
 def survey_quality_report(spark, feeds_dir):
     lines = landed.survey_lines(spark, feeds_dir)
     names = survey.raw_survey_fields(lines).select(

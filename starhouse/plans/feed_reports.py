@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.nested import concat_children, first_child, size_or_zero
+from ..functions.nested import concat_children, first_child, json_elements, size_or_zero
 from ..functions.numbers import WIDE, exact_mean, masked_number
 from ..functions.text import normalize_key, tokens_with_repeats, token_count
+from ..operators.keys import with_surrogate_keys
 from ..operators.ranks import rank_by_value
 from ..sources.indicators import (AIR_QUALITY_FILE, KNOWN_INDICATORS, PRECIPITATION_FILE,
                                   indicator_key, year_of)
@@ -233,6 +234,51 @@ def unmatched_feed_names(survey: DataFrame, records: DataFrame, dim_country: Dat
     return names.join(keys, "name_key", "left_anti").select("feed", "name", "occurrences")
 
 
+def resolve_alternative_names(unmatched: DataFrame, countries: DataFrame) -> DataFrame:
+    """Countries that an unmatched feed name may mean: those listing it among
+    the names after their first. More than one candidate leaves it ambiguous."""
+    others = F.slice("names", F.lit(2), size_or_zero("names"))
+    known = (loads.named_countries(countries).select("nm_country", F.explode(others).alias("other"))
+             .select("nm_country", normalize_key("other").alias("name_key")).distinct())
+    candidates = known.groupBy("name_key").agg(F.count(F.lit(1)).alias("candidates"))
+    return (unmatched.withColumn("name_key", normalize_key("name"))
+            .join(known, "name_key").join(candidates, "name_key")
+            .select("feed", "name", "nm_country", "occurrences", "candidates"))
+
+
+def indicator_revisions(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Records compared and changed between each re-fetched page and the fetch
+    of the same request before it. Error and empty responses are passed over.
+
+    Pages are numbered in fetch order, so each finds its predecessor by an
+    equi-join and a request fetched over and over is never one task's work.
+    """
+    request = ["indicator_code", "country_code", "page_no"]
+    fetched = with_surrogate_keys(
+        pages.filter(json_elements("doc", "$[1]").isNotNull()).select(*request, "fetched_at", "page_id"),
+        "place", request + ["fetched_at", "page_id"])
+    earlier = fetched.select(*request, (F.col("place") + 1).alias("place"),
+                             F.col("page_id").alias("earlier_page_id"))
+    refetched = fetched.join(earlier, request + ["place"]).drop("place")
+    sides = refetched.select(F.col("page_id").alias("refetch"), "page_id", F.lit(True).alias("is_later")) \
+        .unionByName(refetched.select(F.col("page_id").alias("refetch"),
+                                      F.col("earlier_page_id").alias("page_id"), F.lit(False).alias("is_later")))
+    # A repeated (country, date) counts with its first record.
+    reading = F.struct("record_pos", "value")
+    matched = (records.select("page_id", "record_pos", "country_id", "date", "value").join(sides, "page_id")
+               .groupBy("refetch", "country_id", "date")
+               .agg(F.min(F.when(F.col("is_later"), reading)).alias("now"),
+                    F.min(F.when(~F.col("is_later"), reading)).alias("before"))
+               .filter(F.col("now").isNotNull() & F.col("before").isNotNull()))
+    counts = matched.groupBy(F.col("refetch").alias("page_id")).agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(~F.col("now.value").eqNullSafe(F.col("before.value"))).alias("changed"))
+    return refetched.join(counts, "page_id", "left").select(
+        "page_id", *request, "fetched_at", "earlier_page_id",
+        F.coalesce("compared", F.lit(0)).cast("bigint").alias("compared"),
+        F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"))
+
+
 def survey_quality_report(profile: DataFrame, staged_names: DataFrame,
                           dim_country: DataFrame) -> DataFrame:
     """Per survey file: header, records, blank fields and unmatched names."""

@@ -7,14 +7,16 @@ Every mean is rounded half away from zero from its exact value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import INTEGER, exact_mean, round_rational, scaled_units
+from ..functions.numbers import INTEGER, WIDE, exact_mean, round_rational, scaled_units
 from ..operators.ranks import dense_rank_within, rank_by_value, with_group_stats
+from ..sources.indicators import SURFACE_AREA
 
 FACT_SCALE = 4          # scale of the country fact's measures
 RAIN_SCALE = 10         # scale of the weather fact's precipitation
+AREA_SCALE = 18         # decimal places of a surface area that count
 NO_REGION = "N/A"
 
 
@@ -245,3 +247,69 @@ def approx_air_quality_quantiles(weather: DataFrame, dim_country: DataFrame,
         .select("region", "year", "countries",
                 F.col("q")[0].cast("decimal(10,4)").alias("p50"),
                 F.col("q")[1].cast("decimal(10,4)").alias("p90"))
+
+
+CORRELATED_MEASURES = [
+    "population", "economy_score", "freedom_score", "gov_corruption", "generosity_score",
+    "health_score", "family_score", "dystopia_compare_score", "infant_mortality_pct",
+    "unemployment_pct", "inflation_pct", "avg_air_quality", "avg_precipitation"]
+
+
+def happiness_correlations(fact: DataFrame, weather: DataFrame, dim_country: DataFrame,
+                           year: int = 2015) -> DataFrame:
+    """Pearson correlation (4 places) of the happiness score with every other
+    measure, per region and, with a NULL region, over all countries.
+
+    Only countries with both values enter. The correlation is NULL when either
+    side does not vary; a region without any pair keeps its row.
+    """
+    rows = _with_country(fact.filter(F.col("year") == year), dim_country).join(
+        weather.filter(F.col("year") == year).drop("year"), "id_country", "left")
+    long = rows.select("region", F.col("happiness_score").cast("double").alias("score"),
+                       *[F.col(m).cast("double").alias(m) for m in CORRELATED_MEASURES]) \
+        .unpivot(["region", "score"], CORRELATED_MEASURES, "measure", "value")
+    paired = F.col("score").isNotNull() & F.col("value").isNotNull()
+    x, y = F.when(paired, F.col("score")), F.when(paired, F.col("value"))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return long.groupingSets([["region", "measure"], ["measure"]], "region", "measure").agg(
+        F.count(x).alias("countries"),
+        F.when(varies, F.round(F.corr(x, y), 4)).cast("decimal(5,4)").alias("correlation"))
+
+
+def _slope(measure: str, scale: int) -> Column:
+    """Aggregate: exact least-squares slope of ``measure`` over the years (4
+    places). NULL with fewer than two years."""
+    # Years are counted from 2000 to keep the sums short; this moves no slope.
+    x = F.when(F.col(measure).isNotNull(), F.col("year") - 2000).cast(INTEGER)
+    y = scaled_units(measure, scale)
+    n = F.count(measure).cast(INTEGER)
+    return round_rational(n * F.sum(x * y) - F.sum(x) * F.sum(y),
+                          (n * F.sum(x * x) - F.sum(x) * F.sum(x)) * F.lit(10 ** scale), 4)
+
+
+def weather_trends(weather: DataFrame, dim_country: DataFrame) -> DataFrame:
+    """Mean change per year of air quality and precipitation of each country,
+    with the number of years behind it. Missing years are left out."""
+    trends = weather.groupBy("id_country").agg(
+        F.count("avg_air_quality").alias("air_years"),
+        _slope("avg_air_quality", FACT_SCALE).cast("decimal(24,4)").alias("air_trend"),
+        F.count("avg_precipitation").alias("rain_years"),
+        _slope("avg_precipitation", RAIN_SCALE).cast("decimal(24,4)").alias("rain_trend"))
+    return _with_country(trends, dim_country).select(
+        "nm_country", "region", "air_years", "air_trend", "rain_years", "rain_trend")
+
+
+def population_density(fact: DataFrame, dim_country: DataFrame, latest: DataFrame,
+                       year: int = 2015) -> DataFrame:
+    """Inhabitants per square kilometre (2 places) of every surveyed country.
+
+    ``latest`` holds the last fetched value per country, indicator and year.
+    Countries without a population or an area stay, with a NULL density.
+    """
+    areas = latest.filter((F.col("indicator_id") == SURFACE_AREA) & (F.col("year") == year)).select(
+        "nm_country", F.col("value").alias("area_km2"))
+    rows = _with_country(fact.filter(F.col("year") == year), dim_country).join(areas, "nm_country", "left")
+    density = round_rational(F.col("population").cast(INTEGER) * F.lit(10 ** AREA_SCALE),
+                             scaled_units(F.col("area_km2").cast(WIDE), AREA_SCALE), 2)
+    return rows.select("nm_country", "region", "population", "area_km2",
+                       density.cast("decimal(24,2)").alias("density"))
