@@ -3,15 +3,18 @@
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the
 columns of ``docs``; the last adds the shard. ``folder`` holds the tables that a
 stage needs besides the documents. ``run`` applies all stages, writing each
-result as Parquet before the next one reads it.
+result as Parquet before the next one reads it. ``docs`` must be read from stored
+files: row numbers are not the same twice for rows that are computed on the way.
 
 Stages tell rows apart by a number of their own, so null or repeated ids lose or
-multiply nothing. An empty table passes through every stage.
+multiply nothing. That number follows the files, so choices between documents go by
+id and content instead: a rerun keeps the same ones. An empty table passes through
+every stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm import decontamination, jaccard, language, mixing, sharding
@@ -34,6 +37,12 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(row, F.monotonically_increasing_id()), row
 
 
+def _precedence(row: str) -> Column:
+    """The order in which documents are preferred: by id, then by content. Only rows equal
+    in both are told apart by their number."""
+    return F.struct("doc_id", F.xxhash64("text", "source").alias("content"), F.col(row).alias("row"))
+
+
 def _own_columns(docs: DataFrame) -> list:
     return [F.col(f"`{c}`") for c in docs.columns]
 
@@ -48,9 +57,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates."""
     rows, row = _numbered(docs)
-    kept = jaccard.near_duplicates(rows, id_col=row).where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    groups = jaccard.near_duplicates(rows, id_col=row).select(F.col("doc_id").alias("row"), "component_id")
+    preferred = rows.select(F.col(row).alias("row"), _precedence(row).alias("place"))
+    kept = (groups.join(preferred, "row").groupBy("component_id").agg(F.min("place").alias("first"))
+            .select(F.col("first.row").alias(row)))
     return rows.join(kept, row, "left_semi").select(*_own_columns(docs))
 
 
@@ -67,8 +79,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Documents without words are never taken."""
     rows, row = _numbered(docs)
     copies = _free_name(docs, "_copies")
-    taken = mixing.mix_sources(rows, id_col=row).where("copies > 0").select(
-        F.col("doc_id").alias(row), F.sequence(F.lit(1).cast("long"), "copies").alias(copies))
+    sized = rows.select(_precedence(row).alias("place"), "text", "source")
+    taken = mixing.mix_sources(sized, id_col="place").where("copies > 0").select(
+        F.col("doc_id.row").alias(row), F.sequence(F.lit(1).cast("long"), "copies").alias(copies))
     return rows.join(taken, row).select(*_own_columns(docs), F.explode(copies).alias(copies)).drop(copies)
 
 
