@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
+from .plans import changes
 from .plans import feed_reports as fr
 from .plans import reports as rp
 from .plans.warehouse import (ALL_TABLES, REGION_METRICS, Build, Warehouse, build_warehouse,
-                              current_warehouse, star_violations, STAR_LOAD_ORDER)
+                              current_warehouse, earlier_warehouse, star_violations, STAR_LOAD_ORDER)
 from .sources import indicators, landed, survey
 
 log = logging.getLogger(__name__)
 
+# The time that the earlier feed tables of a landing folder are from.
+EARLIER_AS_OF = "2024-07-01"
+
 
 def _publish_one(spark: SparkSession, feeds_dir: str, name: str,
                  load_time: _dt.datetime | None = None) -> DataFrame:
@@ -154,6 +158,26 @@ def rerun_after_failure(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _row_counts(wh)
 
 
+def rebuild_diff(spark: SparkSession, feeds_dir: str, as_of: str = EARLIER_AS_OF) -> DataFrame:
+    """Rows unchanged, changed, added and removed per table between the build of the
+    earlier feeds and the current one, to look at before readers are switched. Both
+    are warehouses of their own and stay as they are."""
+    return changes.compare_warehouses(earlier_warehouse(spark, feeds_dir, as_of),
+                                      current_warehouse(spark, feeds_dir))
+
+
+def apply_feed_changes(spark: SparkSession, feeds_dir: str, as_of: str = EARLIER_AS_OF) -> DataFrame:
+    """Update a warehouse that was built from the earlier feeds, parsing only files that
+    changed since; returns its countries and which are new. The updated warehouse starts out
+    sharing the earlier build's stored tables, which stay for their own readers."""
+    wh = Warehouse.for_feeds(spark, feeds_dir, "updated")
+    if wh.manifest() is None:
+        built = earlier_warehouse(spark, feeds_dir, as_of).manifest()
+        wh.publish(built["run"], built["tables"], built["fingerprints"]["dim_country"])
+    changes.apply_changes(wh, feeds_dir)
+    return changes.updated_countries(wh)
+
+
 def _row_counts(wh: Warehouse) -> DataFrame:
     frames = [wh.table(n).select(F.lit(n).alias("table_name")) for n in ALL_TABLES]
     union = frames[0]

@@ -34,6 +34,7 @@ from . import loads
 ENTITY_TABLES = ["geo_country", "geo_organization", "geo_sea", "geo_airport"]
 RECORDS_TABLE = "indicator_records"
 REGION_METRICS = "mv_region_metrics"
+LANDED_FILES = "landed_files"
 COUNTRY_METRICS_VIEW = "vw_country_metrics"
 
 
@@ -51,11 +52,12 @@ class Warehouse:
         self.store = Store(spark)
 
     @classmethod
-    def for_feeds(cls, spark: SparkSession, feeds_dir: str) -> "Warehouse":
-        """The warehouse that holds the data of one landing folder."""
+    def for_feeds(cls, spark: SparkSession, feeds_dir: str, variant: str = "") -> "Warehouse":
+        """The warehouse that holds the data of one landing folder. A ``variant`` is a
+        separate warehouse over the same folder, with readers of its own."""
         slug = re.sub(r"[^a-z0-9]+", "_", feeds_dir.rstrip("/").rsplit("/", 1)[-1].lower()).strip("_")
         digest = hashlib.sha1(feeds_dir.rstrip("/").encode("utf-8")).hexdigest()[:8]
-        name = f"{slug or 'feeds'}_{digest}"
+        name = f"{slug or 'feeds'}_{digest}" + (f"_{variant}" if variant else "")
         return cls(spark, f"{warehouse_root(spark)}/{name}", database=f"starhouse_{name}")
 
     # -- manifests ---------------------------------------------------------
@@ -67,11 +69,14 @@ class Warehouse:
         return sorted(int(n.split(".")[0]) for n in self.store.list_names(self.commits_dir)
                       if re.fullmatch(r"\d+\.json", n))
 
-    def manifest(self) -> dict | None:
-        numbers = self._commit_numbers()
-        if not numbers:
-            return None
-        return json.loads(self.store.read_text(f"{self.commits_dir}/{numbers[-1]:012d}.json"))
+    def manifest(self, number: int | None = None) -> dict | None:
+        """The current manifest, or an earlier one by its number."""
+        if number is None:
+            numbers = self._commit_numbers()
+            if not numbers:
+                return None
+            number = numbers[-1]
+        return json.loads(self.store.read_text(f"{self.commits_dir}/{number:012d}.json"))
 
     def has(self, name: str) -> bool:
         m = self.manifest()
@@ -84,10 +89,11 @@ class Warehouse:
         return self.spark.read.parquet(m["tables"][name])
 
     def publish(self, run_id: str, tables: dict[str, str], fingerprint: str,
-                replace_all: bool = False) -> dict:
+                replace_all: bool = False, last_country_id: int | None = None) -> dict:
         """Make ``tables`` current together. With ``replace_all`` the new
         manifest holds only these tables; otherwise it carries the other
-        tables of the previous manifest forward."""
+        tables of the previous manifest forward. ``last_country_id`` is the highest
+        country id given so far, for updates that must not give one twice."""
         numbers = self._commit_numbers()
         previous = self.manifest() if numbers else None
         merged = {} if replace_all or not previous else dict(previous["tables"])
@@ -96,7 +102,8 @@ class Warehouse:
         prints.update({name: fingerprint for name in tables})
         manifest = {"run": run_id, "tables": merged, "fingerprints": prints,
                     "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
-                    "previous": numbers[-1] if numbers else None}
+                    "previous": numbers[-1] if numbers else None,
+                    "last_country_id": last_country_id or (self.manifest() or {}).get("last_country_id")}
         seq = (numbers[-1] + 1) if numbers else 1
         try:
             self.store.create_exclusive(f"{self.commits_dir}/{seq:012d}.json", json.dumps(manifest))
@@ -147,11 +154,12 @@ LEFT JOIN {db}.dim_country d ON f.id_country = d.id_country
 """
 
 
-def feeds_fingerprint(spark: SparkSession, feeds_dir: str) -> str:
+def feeds_fingerprint(spark: SparkSession, feeds_dir: str,
+                      state: landed.FeedState = landed.CURRENT) -> str:
     """Digest of the landed files (paths, sizes, modification times)."""
     store = Store(spark)
     parts = []
-    for name in (landed.GEO_DOCUMENTS, landed.INDICATOR_PAGES, landed.SURVEY_LINES):
+    for name in (state.documents, landed.INDICATOR_PAGES, state.lines):
         parts.extend(store.file_fingerprint(landed.feed_path(feeds_dir, name)))
     return hashlib.sha1(json.dumps(parts).encode("utf-8")).hexdigest()
 
@@ -170,16 +178,17 @@ class Build:
 
     def __init__(self, warehouse: Warehouse, feeds_dir: str,
                  load_time: _dt.datetime | None = None, reuse: bool = False,
-                 rebuild: tuple[str, ...] = ()):
+                 rebuild: tuple[str, ...] = (), state: landed.FeedState = landed.CURRENT):
         """With ``reuse``, tables other than those in ``rebuild`` are taken from
         the published warehouse when they were built from the same landed
         files (same fingerprint); everything else is built in this run."""
+        self.state = state
         self.reuse = reuse
         self.rebuild = set(rebuild)
         # Each load checks its own table; a full build checks the whole star once instead.
         self.check_each_load = True
         self._published = warehouse.manifest() if reuse else None
-        self._fingerprint = feeds_fingerprint(warehouse.spark, feeds_dir) if reuse else None
+        self._fingerprint = feeds_fingerprint(warehouse.spark, feeds_dir, state) if reuse else None
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.feeds_dir = feeds_dir
@@ -217,22 +226,36 @@ class Build:
 
     # -- feeds -------------------------------------------------------------
     def lines(self) -> DataFrame:
-        return landed.survey_lines(self.spark, self.feeds_dir)
+        return landed.survey_lines(self.spark, self.feeds_dir, self.state)
 
     def pages(self) -> DataFrame:
-        return landed.indicator_pages(self.spark, self.feeds_dir)
+        return landed.indicator_pages(self.spark, self.feeds_dir, self.state)
 
     def documents(self) -> DataFrame:
-        return landed.geo_documents(self.spark, self.feeds_dir)
+        return landed.geo_documents(self.spark, self.feeds_dir, self.state)
+
+    def _build_landed_files(self) -> None:
+        versions = [landed.file_versions(landed.GEO_DOCUMENTS, self.documents()),
+                    landed.file_versions(landed.INDICATOR_PAGES, self.pages()),
+                    landed.file_versions(landed.SURVEY_LINES, self.lines())]
+        self._store(LANDED_FILES, versions[0].unionByName(versions[1]).unionByName(versions[2]))
+
+    def _store_parsed(self, name: str, feed: str, parsed: DataFrame) -> DataFrame:
+        """Store what was parsed from the files of ``feed``."""
+        return self._store(name, parsed)
 
     # -- staging -----------------------------------------------------------
-    def _build_stg_happiness(self) -> None:
+    def _build_survey_parsed(self) -> None:
         self._fail_if_any(survey.survey_violations(self.lines()), "survey staging")
-        staged = loads.conform(survey.stage_survey(self.lines()), schemas.STG_HAPPINESS)
-        self._store("stg_happiness", staged)
+        self._store_parsed("survey_parsed", landed.SURVEY_LINES,
+                           survey.stage_survey(self.lines(), "file_path"))
+
+    def _build_stg_happiness(self) -> None:
+        self._store("stg_happiness", loads.conform(self.get("survey_parsed"), schemas.STG_HAPPINESS))
 
     def _build_pages_parsed(self) -> None:
-        parsed = self._store("pages_parsed", indicators.parse_pages(self.pages()))
+        parsed = self._store_parsed("pages_parsed", landed.INDICATOR_PAGES,
+                                    indicators.parse_pages(self.pages()))
         self._fail_if_any(parsed.filter(~F.col("valid")).select("page_id"),
                           "indicator staging (invalid JSON)")
 
@@ -240,16 +263,19 @@ class Build:
         elements = indicators.stage_elements(self.get("pages_parsed"))
         self._store("stg_world_bank", stage_world_bank(elements, self.load_time))
 
-    def _build_stg_mondial_xml(self) -> None:
-        pruned = geo.pruned_documents(self.documents()).checkpoint(eager=True)
+    def _build_geo_pruned(self) -> None:
+        pruned = self._store_parsed("geo_pruned", landed.GEO_DOCUMENTS, geo.pruned_documents(
+            self.documents()).select("doc_id", "fonte", "dados_xml", "error"))
         self._fail_if_any(pruned.filter(F.col("error").isNotNull()).select("doc_id", "error"),
                           "XML staging (malformed documents)")
-        self._store("stg_mondial_xml", stage_mondial(pruned, self.load_time))
+
+    def _build_stg_mondial_xml(self) -> None:
+        self._store("stg_mondial_xml", stage_mondial(self.get("geo_pruned"), self.load_time))
 
     # -- shredding ---------------------------------------------------------
     def _build_geo_parsed(self) -> None:
         try:
-            self._store("geo_parsed", geo.parse_documents(self.documents()))
+            self._store_parsed("geo_parsed", landed.GEO_DOCUMENTS, geo.parse_documents(self.documents()))
         except Exception as exc:  # the parser runs in FAILFAST mode
             raise LoadError(f"XML shredding (malformed document): {exc}") from exc
 
@@ -318,12 +344,14 @@ class Build:
                                                    self.get("dim_country")))
 
     # -- publishing --------------------------------------------------------
-    def publish(self, names: list[str], replace_all: bool = False) -> dict:
+    def publish(self, names: list[str], replace_all: bool = False,
+                last_country_id: int | None = None) -> dict:
         for name in names:
             self.get(name)
         tables = {n: self.paths[n] for n in self.paths}
-        fingerprint = feeds_fingerprint(self.spark, self.feeds_dir)
-        return self.warehouse.publish(self.run_id, tables, fingerprint, replace_all=replace_all)
+        fingerprint = feeds_fingerprint(self.spark, self.feeds_dir, self.state)
+        return self.warehouse.publish(self.run_id, tables, fingerprint, replace_all=replace_all,
+                                      last_country_id=last_country_id)
 
 
 def stage_world_bank(elements: DataFrame, load_time: _dt.datetime) -> DataFrame:
@@ -366,21 +394,26 @@ STAR_LOAD_ORDER = ["dim_country", "dim_language", "dim_religion", "dim_organizat
 ALL_TABLES = [s.name for s in schemas.WAREHOUSE_TABLES]
 
 
+def publish_checked(build: Build, last_country_id: int | None = None) -> None:
+    """Build every table of the warehouse in the run folder, check the star and publish
+    all together; on any failure nothing is published and the previous warehouse
+    stays current."""
+    build.check_each_load = False
+    for name in ["stg_happiness", "stg_world_bank", "stg_mondial_xml", *STAR_LOAD_ORDER]:
+        build.get(name)
+    build._fail_if_any(star_violations({n: build.get(n) for n in STAR_LOAD_ORDER}), "star validation")
+    build.publish(ALL_TABLES + [REGION_METRICS, LANDED_FILES], replace_all=True,
+                  last_country_id=last_country_id)
+
+
 def build_warehouse(spark: SparkSession, feeds_dir: str,
                     load_time: _dt.datetime | None = None,
-                    warehouse: Warehouse | None = None) -> Warehouse:
+                    warehouse: Warehouse | None = None,
+                    state: landed.FeedState = landed.CURRENT) -> Warehouse:
     """Stage all feeds, load and validate the star, refresh the region
-    aggregate and publish everything together; on any failure nothing is
-    published and the previous warehouse stays current."""
+    aggregate and publish everything together."""
     wh = warehouse or Warehouse.for_feeds(spark, feeds_dir)
-    build = Build(wh, feeds_dir, load_time)
-    build.check_each_load = False
-    for name in ["stg_happiness", "stg_world_bank", "stg_mondial_xml"] + STAR_LOAD_ORDER:
-        build.get(name)
-    star = {n: build.get(n) for n in STAR_LOAD_ORDER}
-    build._fail_if_any(star_violations(star), "star validation")
-    build.get(REGION_METRICS)
-    build.publish(ALL_TABLES + [REGION_METRICS], replace_all=True)
+    publish_checked(Build(wh, feeds_dir, load_time, state=state))
     return wh
 
 
@@ -405,3 +438,14 @@ def current_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     elif not spark.catalog.databaseExists(wh.database):
         wh.register_catalog(manifest)
     return wh
+
+
+def earlier_warehouse(spark: SparkSession, feeds_dir: str, as_of: str) -> Warehouse:
+    """The warehouse as built from the earlier state that a landing folder keeps of its
+    feeds, separate from the current one; built first when it is missing."""
+    wh, state = Warehouse.for_feeds(spark, feeds_dir, "earlier"), landed.earlier_state(as_of)
+    manifest = wh.manifest()
+    current = feeds_fingerprint(spark, feeds_dir, state)
+    if manifest is None or manifest["fingerprints"].get(LANDED_FILES) != current:
+        build_warehouse(spark, feeds_dir, warehouse=wh, state=state)
+    return wh

@@ -86,14 +86,15 @@ def raw_survey_fields(lines: DataFrame) -> DataFrame:
         *[_field(header).alias(name) for header, name, _ in SURVEY_COLUMNS])
 
 
-def stage_survey(lines: DataFrame) -> DataFrame:
-    """Typed survey staging rows (the 12 staging columns).
+def stage_survey(lines: DataFrame, *keep: str) -> DataFrame:
+    """Typed survey staging rows: the 12 staging columns, after those to ``keep``
+    of file_path and line_no.
 
     Text loses outer white space and empty text is NULL. Measures are rounded
     half away from zero to their column scale; a blank measure is NULL.
     """
     raw = raw_survey_fields(lines)
-    return raw.select(*_typed_columns())
+    return raw.select(*keep, *_typed_columns())
 
 
 def _typed_columns() -> list[Column]:
