@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-A document and the labelled examples are TF-IDF vectors over the words that tell
-toxic from other texts. An inverted index over the examples, cut into blocks with
-the largest weight of each word per block, finds the exact nearest ones by cosine:
-blocks are opened in order of the best similarity they could hold, until none can
-beat the neighbours found. The neighbours vote by similarity, and each vote counts
+A document and the labelled examples are TF-IDF vectors over all words of the
+examples. Each word also weighs by how differently toxic and other examples use
+it, as neighbours would otherwise share a topic and not a tone. The cosine of a
+document with every example is computed: words that many examples hold are
+multiplied as a matrix, for many documents at once, and the others are looked up
+in an inverted index. The nearest examples vote by similarity, and each vote counts
 for as many labelled texts as its example stands for, so the score is the share of
 toxic texts to be expected among texts like this one. The neighbours themselves are
 the evidence.
@@ -13,7 +14,8 @@ the evidence.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from .cluster import prepare
 from .words import ALPHANUMERIC, split_words, text_chunks
 
-BLOCK = 64
-LEAST_LIFT = 3.0
+TEXTS = 64              # multiplied at once
+FREQUENT_SHARE = 0.05   # of the examples: words that more of them hold are multiplied as a matrix
 
 
 def word_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,19 +40,22 @@ def word_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as a block-max inverted index.
+    """Labelled examples by the words they hold.
 
-    ``words`` are the vocabulary in order; example e has the id ``ids[e]``, the label
-    ``toxic[e]`` and stands for ``stands_for[e]`` labelled texts."""
+    ``words`` are the vocabulary in order, with their weights; example e has the id
+    ``ids[e]``, the label ``toxic[e]`` and stands for ``stands_for[e]`` labelled texts."""
     words: np.ndarray
-    idf: np.ndarray
+    word_weights: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     stands_for: np.ndarray
-    base: float                       # toxic share among texts without any of the words
+    base: float                       # toxic share among all labelled texts
     k: int = 15
-    lists: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-    block_max: np.ndarray | None = None
+    frequent: np.ndarray | None = None  # weights of the frequent words: a row per word, a column per example
+    row: np.ndarray | None = None       # of each word in ``frequent``, or -1
+    start: np.ndarray | None = None     # of each other word's examples and weights in the next two
+    example: np.ndarray | None = None
+    weight: np.ndarray | None = None
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(vocabulary places, weights) of a text: a unit vector, or empty."""
@@ -58,67 +63,66 @@ class ExampleIndex:
             return np.zeros(0, np.int64), np.zeros(0)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         known = self.words[at] == words
-        at, weights = at[known], (1 + np.log(counts[known])) * self.idf[at[known]]
+        at, weights = at[known], (1 + np.log(counts[known])) * self.word_weights[at[known]]
         return at, weights / np.sqrt(weights @ weights) if len(at) else weights
 
     def fill(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Build the lists. Examples should come sorted so that similar ones share a block."""
-        n_blocks = -(-len(vectors) // BLOCK)
+        """Store the vectors of the examples."""
         example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
         word = np.concatenate([v[0] for v in vectors]) if vectors else np.zeros(0, np.int64)
         weight = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
-        self.block_max = np.zeros((len(self.words), n_blocks))
-        np.maximum.at(self.block_max, (word, example // BLOCK), weight)
-        order = np.lexsort((example, word))
-        bounds = np.searchsorted(word[order], np.arange(len(self.words) + 1))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            own = example[order[a:b]]
-            self.lists.append((own, weight[order[a:b]], np.searchsorted(own, np.arange(n_blocks + 1) * BLOCK)))
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        often = np.flatnonzero(np.bincount(word, minlength=len(self.words)) > FREQUENT_SHARE * len(vectors))
+        self.row = np.full(len(self.words), -1)
+        self.row[often] = np.arange(len(often))
+        self.frequent = np.zeros((len(often), len(vectors)))
+        dense = self.row[word] >= 0
+        self.frequent[self.row[word[dense]], example[dense]] = weight[dense]
+        example, word, weight = example[~dense], word[~dense], weight[~dense]
+        order = np.argsort(word, kind="stable")
+        self.start = np.searchsorted(word[order], np.arange(len(self.words) + 1))
+        self.example, self.weight = example[order], weight[order]
+
+    def frequent_part(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What frequent words add to the cosine of each text (row) with each example."""
+        dense = np.zeros((len(vectors), len(self.frequent)))
+        for own, (at, weights) in zip(dense, vectors):
+            row = self.row[at]
+            own[row[row >= 0]] = weights[row >= 0]
+        return dense @ self.frequent
+
+    def nearest(self, at: np.ndarray, weights: np.ndarray,
+                frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines, most similar first;
-        ties go to the earlier example. Fewer if fewer share a word."""
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
+        ties go to the earlier example. Fewer if fewer share a word. ``frequent`` is
+        the text's row of ``frequent_part``, if known."""
         if not len(at):
-            return found, cosines
-        best = weights @ self.block_max[at]
-        for block in np.argsort(-best, kind="stable"):
-            if best[block] <= 0 or len(found) == self.k and best[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(at, weights):
-                examples, values, start = self.lists[word]
-                a, b = start[block], start[block + 1]
-                scores[examples[a:b] - block * BLOCK] += weight * values[a:b]
-            if block == skip // BLOCK:
-                scores[skip % BLOCK] = 0
-            some = np.flatnonzero(scores > 0)
-            found = np.concatenate([found, some + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[some]])
-            order = np.lexsort((found, -np.round(cosines, 12)))[:self.k]
-            found, cosines = found[order], cosines[order]
-        return found, cosines
-
-    def score(self, at: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """(toxic share among the neighbours, their places)."""
-        found, cosines = self.nearest(at, weights)
-        votes = cosines ** 2 * self.stands_for[found]
-        doubt = 0.1  # of a vote for what texts without any known word are
-        return float((votes @ self.toxic[found] + doubt * self.base) / (votes.sum() + doubt)), found
-
-
-def telling_words(examples: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The words that toxic texts hold ``LEAST_LIFT`` times as often as others, by a
-    chi-squared test that allows for the number of words tried."""
-    words, at = np.unique(np.concatenate([e[0] for e in examples]), return_inverse=True)
-    label = np.repeat(toxic, [len(e[0]) for e in examples]).astype(bool)
-    a, b = np.bincount(at[label], minlength=len(words)), np.bincount(at[~label], minlength=len(words))
-    p, q = toxic.sum(), len(toxic) - toxic.sum()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        chi2 = (a * (q - b) - b * (p - a)) ** 2.0 * (p + q) / (p * q * (a + b) * (p + q - a - b))
-    chi2 = np.where((a / max(p, 1) >= LEAST_LIFT * b / max(q, 1)) & np.isfinite(chi2), chi2, 0)
-    order = np.argsort(-chi2, kind="stable")[:most]
-    return np.sort(words[order[chi2[order] >= 2 * np.log(len(words))]])
+            return np.zeros(0, np.int64), np.zeros(0)
+        cosines = self.frequent_part([(at, weights)])[0] if frequent is None else frequent
+        first, size = self.start[at], self.start[at + 1] - self.start[at]
+        place = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        cosines = cosines + np.bincount(self.example[place], self.weight[place] * np.repeat(weights, size), len(cosines))
+        least = np.partition(cosines, -self.k)[-self.k] - 1e-12 if len(cosines) > self.k else 0
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        found = found[np.lexsort((found, -np.round(cosines[found], 12)))[:self.k]]
+        return found, cosines[found]
+
+    def scores(self, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray]]:
+        """(toxic share among the neighbours, their places) of each text, given as (words, counts)."""
+        doubt = 0.1  # of a vote for what labelled texts are on the whole
+        while vectors := [self.vector(*text) for text in islice(texts, TEXTS)]:
+            for vector, frequent in zip(vectors, self.frequent_part(vectors)):
+                found, cosines = self.nearest(*vector, frequent)
+                votes = cosines ** 2 * self.stands_for[found]
+                yield float((votes @ self.toxic[found] + doubt * self.base) / (votes.sum() + doubt)), found
+
+
+def contrast(holders: np.ndarray, toxic_holders: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
+    """How differently toxic and other examples use each word: the size of the log odds
+    ratio, above 0 for every word. ``holders`` of ``n`` examples hold the word; a few
+    more on each side keep chance from deciding the weight of rare words."""
+    more = 5
+    a, b = toxic_holders + more, holders - toxic_holders + more
+    return 0.1 + np.abs(np.log(a * (n - n_toxic + 2 * more - b) / (b * (n_toxic + 2 * more - a))))
 
 
 def word_frequencies(texts: DataFrame, words: np.ndarray) -> tuple[int, np.ndarray]:
@@ -133,32 +137,31 @@ def word_frequencies(texts: DataFrame, words: np.ndarray) -> tuple[int, np.ndarr
             for own, _ in word_counts(batch.column(0)) if len(words) else ():
                 at = np.minimum(np.searchsorted(words, own), len(words) - 1)
                 seen[at[words[at] == own]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["at", "n"])
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["at", "n"])
 
-    rows = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect()
+    found = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(words) + 1, np.int64)
-    for at, n in rows:
-        out[at] = n
+    out[found["at"].to_numpy()] = found["n"].to_numpy()
     return int(out[-1]), out[:-1]
 
 
 def build_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], sizes: dict[int, int], frequencies,
-                most_words: int = 256, k: int = 15) -> ExampleIndex:
+                k: int = 15) -> ExampleIndex:
     """Index (id, label, words, counts) examples, drawn from ``sizes[label]`` labelled
     texts. ``frequencies(words)`` gives the number of texts and those with each word."""
     toxic = np.array([e[1] for e in examples], float)
     drawn = {label: max(1, int((toxic == label).sum())) for label in (0, 1)}
     stands_for = np.array([sizes.get(int(t), 0) / drawn[int(t)] for t in toxic])
-    words = telling_words([e[2:] for e in examples], toxic, most_words) if examples else np.zeros(0, np.uint64)
+    held = np.concatenate([e[2] for e in examples]) if examples else np.zeros(0, np.uint64)
+    words, at = np.unique(held, return_inverse=True)
+    holders = np.bincount(at, minlength=len(words))
+    toxic_holders = np.bincount(at, np.repeat(toxic, [len(e[2]) for e in examples]), len(words))
     n, seen = frequencies(words)
-    index = ExampleIndex(words, np.log((n + 1) / (seen + 1)) + 0.1, np.zeros(0, np.int64), toxic, stands_for, 0.0, k)
-    vectors = [index.vector(*e[2:]) for e in examples]
-    bare = np.array([len(v[0]) == 0 for v in vectors], bool)
-    index.base = float((stands_for[bare] @ toxic[bare]) / max(stands_for[bare].sum(), 1)) if len(examples) else 0.0
-    order = sorted(np.flatnonzero(~bare), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), i))
-    index.ids = np.array([examples[i][0] for i in order], np.int64)
-    index.toxic, index.stands_for = toxic[order], stands_for[order]
-    index.fill([vectors[i] for i in order])
+    weights = (np.log((n + 1) / (seen + 1)) + 0.1) * contrast(holders, toxic_holders, len(examples), toxic.sum())
+    base = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    index = ExampleIndex(words, weights, np.array([e[0] for e in examples], np.int64), toxic, stands_for, base, k)
+    index.fill([index.vector(*e[2:]) for e in examples])
     return index
 
 
@@ -198,7 +201,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.3,
     """(doc_id, score, predicted, evidence) of every document.
 
     ``evidence`` lists the ids of the nearest examples. Null and empty texts, like
-    all without a telling word, get the toxic share of such texts and no evidence.
+    all without a word of the examples, get the toxic share of all labelled texts and
+    no evidence.
     Other columns are ignored."""
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -206,7 +210,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.3,
     @F.pandas_udf("score double, evidence array<long>")
     def scored(texts: pd.Series) -> pd.DataFrame:
         index = shared.value
-        out = [index.score(*index.vector(w, c)) for w, c in word_counts(pa.array(texts, pa.string()))]
+        out = list(index.scores(word_counts(pa.array(texts, pa.string()))))
         return pd.DataFrame({"score": [s for s, _ in out], "evidence": [index.ids[e] for _, e in out]})
 
     return (docs.select(F.col(id_col).alias("doc_id"), scored(text_col).alias("found"))
