@@ -40,11 +40,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     index = pages.sparkSession.read.parquet(f"{path}/index")
     first = index.groupBy("digest").agg(F.min("page_id").alias("first_id"))
 
-    # Payloads travel once, to meet the id that represents them.
-    stored = (rows.join(first.select(F.col("first_id"), F.col("digest").alias("its_digest")),
-                        F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("its_digest")))
-              .select("digest", "payload"))
-    write_table(stored, f"{path}/payloads")
+    # Equal digests mean equal payloads, so any row of a digest can give its payload.
+    write_table(rows.select("digest", "payload").dropDuplicates(["digest"]), f"{path}/payloads")
 
     revisit = (F.col("length") >= revisit_from) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     record_id = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
