@@ -5,22 +5,28 @@ recurring ones go into a lookup made of shards: each shard is a minimal perfect
 hash, which gives every key its own place in arrays without storing the keys,
 plus the arrays themselves: a fingerprint to recognise the key, the number of
 documents, and the document that keeps the line. Documents probe these arrays
-where they are, so no line is ever joined or moved.
+where they are, so no line is ever joined or moved. Where the checkpoint folder is a
+mounted one, shards are files there that tasks map into memory; Python workers can't
+read other stores, so there the shards are broadcast in blocks.
 """
 
 from __future__ import annotations
 
+import os
 import pickle
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import BLOCK_BYTES, through_blocks
-from .cluster import prepare
+from .cluster import prepare, scratch_folder
 from .words import mix
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -97,6 +103,30 @@ class LineLookup:
         return np.where((at >= 0) & (self.fingerprint[at] == fingerprint), at, -1)
 
 
+def write_shard(shard: LineLookup, path: str) -> None:
+    """Store a shard so that its arrays can be used where they lie in the file. The file
+    appears when it is complete, whichever attempt of a task ends first."""
+    arrays = []
+    rest = pickle.dumps(shard, protocol=5, buffer_callback=arrays.append)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    part = f"{path}-{uuid.uuid4().hex}"
+    table = pa.table({"part": pa.array([rest, *(bytes(a.raw()) for a in arrays)], pa.large_binary())})
+    feather.write_feather(table, part, compression="uncompressed")
+    os.replace(part, path)
+
+
+@lru_cache(maxsize=256)
+def mapped_shard(path: str) -> LineLookup:
+    """A stored shard. Only the pages that are probed are read, and workers share them."""
+    rest, *arrays = (part.as_buffer() for part in feather.read_table(path, memory_map=True)["part"])
+    return pickle.loads(rest, buffers=arrays)
+
+
+def mounted(folder: str) -> str | None:
+    """The path of a folder that Python can open, None for one in another store."""
+    return folder.removeprefix("file:") if folder.startswith("file:") else None
+
+
 def recurring_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """(finder, fingerprint, documents, keeper) of each line key found in at least
     ``min_docs`` documents; ``keeper`` is the largest id among them."""
@@ -120,21 +150,29 @@ def recurring_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame
             .where(F.col("documents") >= min_docs))
 
 
-def _lookups(lines: DataFrame, block_bytes: int) -> Iterator[list[LineLookup]]:
-    """The lookup in blocks of at most about ``block_bytes``. Shards are cut by
-    hash, built on the executors, and fetched one block at a time."""
+def _lookups(lines: DataFrame, block_bytes: int) -> Iterator[dict]:
+    """The lookup: shards cut by hash and built on the executors. It is one block of paths,
+    or, without a mounted folder, blocks of at most about ``block_bytes``, fetched one at a time."""
     total = lines.count()
     n_shards = max(1, -(-total // SHARD_KEYS))
     per_block = max(1, block_bytes // (SHARD_KEYS * KEY_BYTES))
+    folder = mounted(scratch_folder(lines.sparkSession, "lines"))
 
     def build(table: pa.Table) -> pa.Table:
         column = lambda name, kind: table.column(name).to_numpy().view(kind)
         shard = LineLookup(column("finder", "<u8"), column("fingerprint", "<u8"),
                            column("documents", "<i8"), table.column("keeper").to_numpy())
-        return pa.table({"shard": [table.column("shard")[0].as_py()], "lookup": [pickle.dumps(shard)]})
+        k = table.column("shard")[0].as_py()
+        if folder:
+            write_shard(shard, f"{folder}/{k}")
+        return pa.table({"shard": [k], "lookup": pa.array([b"" if folder else pickle.dumps(shard)], pa.binary())})
 
     sharded = lines.withColumn("shard", F.pmod("fingerprint", F.lit(n_shards)))
-    built = sharded.groupBy("shard").applyInArrow(build, "shard long, lookup binary").checkpoint()
+    built = sharded.groupBy("shard").applyInArrow(build, "shard long, lookup binary")
+    if folder:
+        yield {"n_shards": n_shards, "shards": {r["shard"]: f"{folder}/{r['shard']}" for r in built.collect()}}
+        return
+    built = built.checkpoint()
     for first in range(0, n_shards, per_block):
         rows = built.where(F.col("shard").between(first, first + per_block - 1)).collect()
         shards = {r["shard"]: pickle.loads(r["lookup"]) for r in rows}
@@ -161,6 +199,7 @@ def _mark_lines(min_chars: int):
             for k in np.unique(shard):
                 if k in block["shards"]:
                     lookup, of = block["shards"][k], np.flatnonzero(shard == k)
+                    lookup = mapped_shard(lookup) if isinstance(lookup, str) else lookup
                     at = lookup.probe(h[of, 0], h[of, 1])
                     found = at >= 0
                     of, at = of[found], at[found]
