@@ -3,11 +3,13 @@ that would otherwise repeat whole texts."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, exact_dedup, jaccard, language, line_dedup, mixing, repeats, sharding, toxicity,
-               warc)
+from . import (decontamination, divergence, exact_dedup, jaccard, language, line_dedup, mixing, packing, repeats, sharding,
+               toxicity, warc)
 from .cluster import prepare, scratch_folder
 
 N_SHARDS = 256
@@ -85,3 +87,29 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the documents with equal texts stays."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the one with the most periods, and digests
+    of all runs and of the text without their repetitions."""
+    longer = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", F.aggregate("runs", nothing, longer)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.call_function("div", F.lit(1000) * F.col("top.length"), F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and by which terms."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences. The tokenizer is by
+    default the byte-level one in the folder that TOKENIZER_DIR names."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_file)
+    return packing.pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -127,3 +127,61 @@ def targets(sizes: dict, weights=(3, 1, 2), share=1.5, most=2.0) -> dict:
                 open_.discard(s)
         left = spare
     return target
+
+
+def runs(words, least=6, exponent=4):
+    """(start, length, period) of periodic runs, trying every period."""
+    found = {}
+    for q in range(1, len(words) // exponent + 1):
+        i = 0
+        while i + q < len(words):
+            start = i
+            while i + q < len(words) and words[i] == words[i + q]:
+                i += 1
+            if i + q - start >= max(least, exponent * q):
+                found.setdefault((start, i + q), q)
+            i += 1
+    return sorted(((s, e - s, q) for (s, e), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapsed(rows):
+    out = set()
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        found = runs(words)
+        gone = {i for s, n, q in found for i in range(s + q, s + n)}
+        out.add((doc_id, len(words), tuple(found), " ".join(w for i, w in enumerate(words) if i not in gone)))
+    return out
+
+
+def source_audit(rows, least_docs=30, top=50):
+    """(lang, source, part, item, value, rank) of (text, lang, source) rows."""
+    counts, docs = defaultdict(Counter), defaultdict(Counter)
+    for text, lang, source in rows:
+        terms = Counter(re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text or "")))
+        counts[lang or "", source or ""] += terms
+        docs[lang or ""].update(set(terms))
+    out = set()
+    for lang in docs:
+        kept = [t for t, n in docs[lang].items() if n >= least_docs]
+        own = {s: c for (g, s), c in counts.items() if g == lang}
+        shares = lambda c: {t: 1 + 10 ** 9 * (c[t] + 5) // (sum(c[t] for t in kept) + 5 * len(kept)) for t in kept}
+        of, whole = {s: shares(c) for s, c in own.items()}, shares(sum(own.values(), Counter()))
+        for source, p in of.items():
+            pairs = [(-sum(abs(p[t] - q[t]) for t in kept), other.encode()) for other, q in of.items() if other != source]
+            terms = [(whole[t] - p[t], t.encode()) for t in kept if own[source][t] and p[t] > whole[t]]
+            for part, items in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
+                out |= {(lang, source, part, item.decode(), -value, k) for k, (value, item) in enumerate(items, 1)}
+    return out
+
+
+def best_fit(lengths, room):
+    """How many sequences it takes to place each length where it leaves the least room."""
+    free, used = Counter(), 0
+    for n in sorted(lengths, reverse=True):
+        fits = [r for r, sequences in free.items() if r >= n and sequences]
+        least = min(fits, default=room)
+        used += not fits
+        free[least] -= bool(fits)
+        free[least - n] += 1
+    return used
