@@ -138,23 +138,23 @@ def fit(texts: list[str], languages: list[str], idf: np.ndarray, l1: float = 0.0
 _TEMPERATURES = np.geomspace(0.05, 5, 60)
 
 
-def train(docs: DataFrame, labelled: DataFrame, per_language: int = 1000, text_col: str = "text",
-          lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language of ``labelled``, chosen
-    by a hash of id and text; document frequencies cover all of ``docs``."""
-    prepare(docs.sparkSession)
-    n, seen = document_frequencies(docs.select(text_col))
+def train(labelled: DataFrame, per_language: int = 1000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Fit on about ``per_language`` different texts of each language, chosen by a hash of
+    the text. Document frequencies cover all of ``labelled``, and nothing else is learned from.
+    Rows without a text or a language are left out. Without any other rows the model knows no
+    language."""
+    prepare(labelled.sparkSession)
+    known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    n, seen = document_frequencies(known.select("text"))
     idf = np.log((n + 1) / (seen + 1)) + 0.1
-    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
-    if not sizes:
+    # Copies of a text count once, so they neither crowd out others nor fill the driver.
+    texts = {r[0]: r[1] for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()}
+    if not texts:
         return LanguageModel([], np.zeros((len(idf), 0)), idf)
     grain = 1 << 30
-    share = F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, min(grain, grain * per_language // v))])
-    sample = (known.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(grain)) < share[F.col(lang_col)])
-              .select(F.col(id_col), F.col(text_col), F.col(lang_col)).collect())
-    sample.sort(key=lambda r: (r[0] is None, r[0], r[1]))
-    return fit([r[1] for r in sample], [r[2] for r in sample], idf)
+    share = F.create_map(*[F.lit(x) for k, v in texts.items() for x in (k, min(grain, grain * per_language // max(1, v)))])
+    sample = sorted(known.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(grain)) < share[F.col("lang")]).distinct().collect())
+    return fit([r.text for r in sample], [r.lang for r in sample], idf)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_name: str = "lang_pred",

@@ -31,7 +31,7 @@ END_ID = 2
 # other signs with the space before them, or white space up to the last before a word.
 WORD = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-WORDS_AT_ONCE, KNOWN_WORDS, KNOWN_LENGTH = 1 << 18, 1 << 20, 64
+WORDS_AT_ONCE, KNOWN_WORDS, KNOWN_LENGTH = 1 << 18, 1 << 18, 64
 
 
 class WordEncoder:

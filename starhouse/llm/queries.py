@@ -33,7 +33,7 @@ def recurring_strings(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document by a model learned from the others."""
     docs = _table(spark, folder, "documents")
-    model = language.train(docs, docs.where(~_held_out()))
+    model = language.train(docs.where(~_held_out()))
     return language.predict_language(docs.select("doc_id", "text", _held_out().alias("held_out")), model).drop("text")
 
 
