@@ -3,17 +3,18 @@
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the
 columns of ``docs``; the last adds the shard. ``folder`` holds the tables that a
 stage needs besides the documents. ``run`` applies all stages, writing each
-result as Parquet before the next one reads it. ``docs`` must be read from stored
-files: row numbers are not the same twice for rows that are computed on the way.
+result as Parquet before the next one reads it.
 
-Stages tell rows apart by a number of their own, so null or repeated ids lose or
-multiply nothing. That number follows the files, so choices between documents go by
-id and content instead: a rerun keeps the same ones. An empty table passes through
-every stage.
+Stages tell rows apart by their place in the files, so null or repeated ids lose or
+multiply nothing, and a stage that reads its documents twice means the same rows however
+the files are split among tasks. Rows that are computed on the way are stored first.
+Choices between documents go by id and content, so the same ones are kept in any layout.
+An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,21 @@ def _free_name(docs: DataFrame, name: str) -> str:
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    row = _free_name(docs, "_row")
-    return docs.withColumn(row, F.monotonically_increasing_id()), row
+    """``docs`` with a number for each row: that of its file, in path order, and its place there."""
+    spark = docs.sparkSession
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        path = scratch_folder(spark, "rows")
+        docs.write.parquet(path)
+        docs = spark.read.parquet(path)
+    row, file, number = (_free_name(docs, name) for name in ("_row", "_file", "_number"))
+    place = docs.metadataColumn("_metadata")
+    # The driver lists these files anyway.
+    files = sorted(r[0] for r in docs.select(place["file_path"]).distinct().collect())
+    numbers = spark.createDataFrame([(f, k << 40) for k, f in enumerate(files)], f"{file} string, {number} long")
+    rows = docs.select(*_own_columns(docs), place["file_path"].alias(file), place["row_index"].alias(row))
+    return rows.join(F.broadcast(numbers), file).select(*_own_columns(docs), (F.col(number) + F.col(row)).alias(row)), row
 
 
 def _precedence(row: str) -> Column:
@@ -52,7 +66,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     texts without letters go. Without any labelled document there is nothing to learn
     from, and all go."""
     found, score = _free_name(docs, "_language"), _free_name(docs, "_score")
-    scored = language.predict_language(docs, language.train(docs, docs), lang_name=found, score_name=score)
+    scored = language.predict_language(docs, language.train(docs), lang_name=found, score_name=score)
     return scored.where((F.col(found) != language.UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(*_own_columns(docs))
 
 
