@@ -11,86 +11,80 @@ and then across tasks, and take the slot that holds their number.
 from __future__ import annotations
 
 import functools
+import json
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from .cluster import prepare, scratch_folder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+CHARACTERS_AT_ONCE = 1 << 20
 
 # What a byte-level tokenizer takes as one word: a contraction's ending, letters, digits or
 # other signs with the space before them, or white space up to the last before a word.
-WORD = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-                     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-WORDS_AT_ONCE, KNOWN_WORDS, KNOWN_LENGTH = 1 << 18, 1 << 18, 64
+WORD = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Longer white space than the pattern's search can take.
+GAP = regex.compile(r"\p{White_Space}{65536,}")
 
 
-class WordEncoder:
-    """Token ids of texts, as 32-bit little-endian numbers. Tokens never cross words, so the
-    tokenizer sees each distinct word once; up to ``KNOWN_WORDS`` are remembered."""
+def byte_signs() -> dict[str, int]:
+    """The sign that stands for each byte in the vocabulary of a byte-level tokenizer:
+    printable Latin-1 for itself, the others in order from U+0100 on."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+class TextEncoder:
+    """Token ids of texts, as 32-bit little-endian numbers, by a byte-level BPE definition
+    whose ids follow the order of its merges. Names of special tokens are ordinary text."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        if 'ByteLevel(add_prefix_space=False' not in repr(self.tokenizer.pre_tokenizer):
-            raise ValueError("only byte-level tokenizers without a prefix space can be used word by word")
-        # Names of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        new = [w for w in words if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        self.known.update((w, i) for w, i in ids.items() if len(w) <= KNOWN_LENGTH)
-        return {w: i for w, i in ids.items() if len(w) > KNOWN_LENGTH}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [WORD.findall(t) for t in texts]
-        long = self.learn(set().union(*split))
-        for words in split:
-            yield b"".join([self.known[w] if len(w) <= KNOWN_LENGTH else long[w] for w in words])
-
-    def encode_long(self, text: str) -> bytes:
-        """The same for one text, a limited number of words at a time."""
-        words, out = (m[0] for m in WORD.finditer(text)), []
-        while block := list(islice(words, WORDS_AT_ONCE)):
-            long = self.learn(set(block))
-            out.append(b"".join([self.known[w] if len(w) <= KNOWN_LENGTH else long[w] for w in block]))
-        return b"".join(out)
+        known = json.loads(definition)
+        split = known["pre_tokenizer"] or {}
+        if known["model"]["type"] != "BPE" or split.get("type") != "ByteLevel" or split["add_prefix_space"] or known["normalizer"]:
+            raise ValueError("only byte-level BPE without a prefix space or normalisation can be used")
+        byte, special = byte_signs(), {t["content"] for t in known["added_tokens"]}
+        ranks = {bytes(byte[c] for c in token): k for token, k in known["model"]["vocab"].items() if token not in special}
+        self.words = tiktoken.Encoding("words", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text. A gap before a word ends one sign early, as words take a space along."""
+        ids, at = [], 0
+        for gap in GAP.finditer(text) if len(text) > 65536 else ():
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.words.encode_ordinary(text[at:gap.start()]) + self.whole.encode_ordinary(text[gap.start():end])
+            at = end
+        rest = self.words.encode_ordinary(text[at:])
+        return np.array(ids + rest if ids else rest, "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that they share the known words."""
-    return WordEncoder(definition)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(definition)
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[list[str], bool]]:
-    """Texts in groups of about ``WORDS_AT_ONCE`` characters times four; longer ones come alone, marked."""
+def _grouped(column: pa.Array) -> Iterator[list[str]]:
+    """Texts in groups of about ``CHARACTERS_AT_ONCE``."""
     group, size = [], 0
     for text in column:
-        text = text.as_py() or ""
-        if group and size + len(text) > 4 * WORDS_AT_ONCE:
-            yield group, False
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size > CHARACTERS_AT_ONCE:
+            yield group
             group, size = [], 0
-        if len(text) > 4 * WORDS_AT_ONCE:
-            yield [text], True
-            continue
-        group.append(text)
-        size += len(text)
     if group:
-        yield group, False
+        yield group
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
@@ -109,14 +103,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = text_encoder(definition.value)
         for batch in batches:
             row = 0
-            for texts, long in _texts(batch.column(1)):
-                encoded = [encoder.encode_long(texts[0])] if long else encoder.encode(texts)
+            for texts in _grouped(batch.column(1)):
                 rows, pieces, starts, ids = [], [], [], []
-                for k, tokens in enumerate(encoded):
-                    tokens += end
+                for k, text in enumerate(texts):
+                    tokens = encoder.encode(text) + end
                     n = len(tokens) // 4
                     cuts = [0, *range(n % sequence_tokens or min(n, sequence_tokens), n, sequence_tokens), n]
                     rows += [row + k] * (len(cuts) - 1)

@@ -127,7 +127,10 @@ def test_words_are_split_as_the_tokenizer_does():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     signs = [chr(c) for c in [*range(1, 0x3000), *range(0x3000, 0x110000, 97)] if not 0xD800 <= c < 0xE000]
     texts = [f"a{c}b 1{c}{c}2 {c} {c}{c}c'll" for c in signs] + ["<|endoftext|> it's  O'Ve \n\n x"]
+    gap = " \n" * 50_000
+    texts += [gap, gap + "a", f"x{gap} y{gap}\nz{gap}", f"{gap}\u00a01", "ab" * 100_000]
     tokenizer.encode_special_tokens = True
-    encoder = packing.WordEncoder(open(TOKENIZER, encoding="utf-8").read())
+    encoder = packing.TextEncoder(open(TOKENIZER, encoding="utf-8").read())
     expected = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert list(encoder.encode(texts)) == expected == [encoder.encode_long(t) for t in texts]
+    assert [encoder.encode(t) for t in texts] == expected
+    assert len(encoder.encode(" " * 3_000_000 + "a")) > 4
