@@ -19,9 +19,9 @@ from .functions.text import blank_to_null
 from .plans import changes
 from .plans import feed_reports as fr
 from .plans import reports as rp
-from .plans.warehouse import (ALL_TABLES, REGION_METRICS, Build, Warehouse, build_warehouse,
+from .plans.warehouse import (ALL_TABLES, ELEMENTS_TABLE, REGION_METRICS, Build, Warehouse, build_warehouse,
                               current_warehouse, earlier_warehouse, star_violations, STAR_LOAD_ORDER)
-from .sources import indicators, landed, survey
+from .sources import elements, indicators, landed, survey
 
 log = logging.getLogger(__name__)
 
@@ -315,20 +315,24 @@ def population_density(spark, feeds_dir):
 
 # --- feed reports -----------------------------------------------------------
 
+def _countries_at_any_depth(spark, feeds_dir):
+    return elements.countries_at_any_depth(_t(spark, feeds_dir, ELEMENTS_TABLE))
+
+
 def xml_members_of(spark, feeds_dir, org: str = fr.DEFAULT_ORG):
-    return fr.xml_members_of(_t(spark, feeds_dir, "geo_country"), org)
+    return fr.xml_members_of(_countries_at_any_depth(spark, feeds_dir), org)
 
 
 def xml_membership_rank(spark, feeds_dir, org: str = fr.DEFAULT_ORG, country: str = "Meridia"):
-    return fr.xml_membership_rank(_t(spark, feeds_dir, "geo_country"), org, country)
+    return fr.xml_membership_rank(_countries_at_any_depth(spark, feeds_dir), org, country)
 
 
 def membership_leaderboard(spark, feeds_dir, org: str = fr.DEFAULT_ORG):
-    return fr.membership_leaderboard(_t(spark, feeds_dir, "geo_country"), org)
+    return fr.membership_leaderboard(_countries_at_any_depth(spark, feeds_dir), org)
 
 
 def xml_high_unemployment(spark, feeds_dir, above: float = 20):
-    return fr.xml_high_unemployment(_t(spark, feeds_dir, "geo_country"), above)
+    return fr.xml_high_unemployment(_countries_at_any_depth(spark, feeds_dir), above)
 
 
 def xml_country_export(spark, feeds_dir, n: int = 5):

@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import checks
 from ..session import checkpoint_dir, warehouse_root
-from ..sources import geo, indicators, landed, survey
+from ..sources import elements, geo, indicators, landed, survey
 from ..sources.storage import Store, write_table
 from . import loads
 
 ENTITY_TABLES = ["geo_country", "geo_organization", "geo_sea", "geo_airport"]
 RECORDS_TABLE = "indicator_records"
+ELEMENTS_TABLE = "geo_element"
 REGION_METRICS = "mv_region_metrics"
 LANDED_FILES = "landed_files"
 COUNTRY_METRICS_VIEW = "vw_country_metrics"
@@ -260,8 +261,8 @@ class Build:
                           "indicator staging (invalid JSON)")
 
     def _build_stg_world_bank(self) -> None:
-        elements = indicators.stage_elements(self.get("pages_parsed"))
-        self._store("stg_world_bank", stage_world_bank(elements, self.load_time))
+        staged = indicators.stage_elements(self.get("pages_parsed"))
+        self._store("stg_world_bank", stage_world_bank(staged, self.load_time))
 
     def _build_geo_pruned(self) -> None:
         pruned = self._store_parsed("geo_pruned", landed.GEO_DOCUMENTS, geo.pruned_documents(
@@ -279,6 +280,10 @@ class Build:
         except Exception as exc:  # the parser runs in FAILFAST mode
             raise LoadError(f"XML shredding (malformed document): {exc}") from exc
 
+    def _build_geo_element(self) -> None:
+        self._store_parsed(ELEMENTS_TABLE, landed.GEO_DOCUMENTS,
+                           elements.find_elements(self.documents(), ("country", "city")))
+
     def _entity(self, name: str) -> None:
         self._store(name, geo.ENTITY_BUILDERS[name](self.get("geo_parsed")))
 
@@ -402,7 +407,7 @@ def publish_checked(build: Build, last_country_id: int | None = None) -> None:
     for name in ["stg_happiness", "stg_world_bank", "stg_mondial_xml", *STAR_LOAD_ORDER]:
         build.get(name)
     build._fail_if_any(star_violations({n: build.get(n) for n in STAR_LOAD_ORDER}), "star validation")
-    build.publish(ALL_TABLES + [REGION_METRICS, LANDED_FILES], replace_all=True,
+    build.publish(ALL_TABLES + [ELEMENTS_TABLE, REGION_METRICS, LANDED_FILES], replace_all=True,
                   last_country_id=last_country_id)
 
 
@@ -429,7 +434,7 @@ def current_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     missing or older than the landed files."""
     wh = Warehouse.for_feeds(spark, feeds_dir)
     manifest = wh.manifest()
-    needed = ALL_TABLES + [REGION_METRICS, "geo_parsed", "pages_parsed", RECORDS_TABLE] \
+    needed = ALL_TABLES + [REGION_METRICS, "geo_parsed", "pages_parsed", RECORDS_TABLE, ELEMENTS_TABLE] \
         + ENTITY_TABLES
     current = feeds_fingerprint(spark, feeds_dir)
     if manifest is None or any(manifest.get("fingerprints", {}).get(n) != current

@@ -58,6 +58,13 @@ def without_doctype(body) -> Column:
     return strip_lines_containing(body, "<!DOCTYPE")
 
 
+def bound_document_batches(spark) -> None:
+    """Keep Arrow batches to a bounded number of rows, as documents are large."""
+    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if per_batch > DOCUMENTS_PER_BATCH or per_batch <= 0:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse each document once. Returns (doc_id, fonte, fetched_at, geo)."""
     return docs.select(
@@ -149,7 +156,7 @@ def prune_document(text: str | None, keep: tuple[str, ...] = KEPT_KINDS) -> tupl
     if text is None:
         return (None, "missing document", *([None] * len(keep)))
     try:
-        root = ET.fromstring(text.encode("utf-8"))
+        root = ET.fromstring(text)  # decoded already, so a declared encoding doesn't count
     except ET.ParseError as exc:
         return (None, f"malformed XML: {exc}", *([None] * len(keep)))
     groups: dict[str, list[ET.Element]] = {kind: [] for kind in keep}
@@ -180,11 +187,7 @@ def pruned_documents(docs: DataFrame) -> DataFrame:
     n_organization, n_sea, n_airport); ``error`` is set for malformed
     documents, whose other fields are NULL.
     """
-    spark = docs.sparkSession
-    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
-    if per_batch > DOCUMENTS_PER_BATCH or per_batch <= 0:
-        # Documents are large; keep Arrow batches to a bounded number of them.
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+    bound_document_batches(docs.sparkSession)
     return docs.select(
         "doc_id", base_name("file_path").alias("fonte"), "fetched_at",
         _prune_batch(without_doctype(F.col("body"))).alias("p"),

@@ -2,9 +2,9 @@
 
 A page body is ``[metadata, [record, ...]]``; error responses are a
 one-element array and empty responses carry ``null`` as second element. Bodies
-are parsed once into Spark's Variant type on the executors, which keeps every
-number's exact decimal value (JSON text tools that go through doubles lose
-digits).
+are parsed once into Spark's Variant type on the executors. Numbers are kept in it
+as written, each on its own record, so no digit is lost and reports can test how a
+number is spelt.
 """
 
 from __future__ import annotations
@@ -28,22 +28,41 @@ KNOWN_INDICATORS = [AIR_QUALITY, PRECIPITATION, SURFACE_AREA]
 VALUE_TYPE = "decimal(38,24)"
 
 
-# Number or null written as the value of a "value" key. Nested "value" keys of
-# a record (indicator and country names) hold strings, so in a records array
-# the matches are the records' own values, in order.
-_VALUE_TEXT = r'"value"\s*:\s*(-?[0-9][0-9.eE+-]*|null)'
+# A JSON string, or a number that isn't a key.
+_TOKEN = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+          r'|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9]|\s*+:)')
+# What stands before a number kept as text. JSON bodies hold no such sign unescaped.
+_NUMBER, _END = "\x01", "\x02"
+
+
+def _with_written_numbers(body: str) -> Column:
+    """A JSON text in which each number is a string: the mark and the number as written.
+    JSON parsers keep strings whole, but read exponent forms as inexact doubles."""
+    # Both kinds of token get marks, then those around nothing, behind the strings, go.
+    marked = F.regexp_replace(body, _TOKEN, f"$1{_NUMBER}$2{_END}")
+    marked = F.replace(marked, F.lit(_NUMBER + _END), F.lit(""))
+    return F.replace(F.replace(marked, F.lit(_NUMBER), F.lit('"\\u0001')), F.lit(_END), F.lit('"'))
+
+
+def _plain_json(text: Column) -> Column:
+    """JSON text with marked numbers as numbers again."""
+    return F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")
+
+
+def _text_at(record: str, path: str) -> Column:
+    """A JSON scalar as text, numbers as written; NULL when missing or JSON null."""
+    return F.replace(json_text(record, path), F.lit(_NUMBER), F.lit(""))
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``doc``, the parsed body (NULL when the body is not JSON),
-    and ``value_texts``, every number-or-null "value" as written in the body.
+    """Pages with ``doc``, the parsed body (NULL when the body is not JSON), in which numbers
+    are texts as written.
 
     Pages that already carry ``doc`` (a stored parse) are returned as they are.
     """
     if "doc" in pages.columns:
         return pages
-    return pages.withColumn("doc", F.try_parse_json("body")).withColumn(
-        "value_texts", F.regexp_extract_all("body", F.lit(_VALUE_TEXT), 1))
+    return pages.withColumn("doc", F.try_parse_json(_with_written_numbers("body")))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -69,7 +88,7 @@ def stage_elements(pages: DataFrame) -> DataFrame:
         F.col("doc").isNotNull().alias("valid"),
         F.posexplode(elements).alias("element_pos", "element"),
     ).select("page_id", (F.col("element_pos") + 1).alias("element_pos"), "source",
-             F.to_json("element").alias("json_data"), "valid")
+             _plain_json(F.to_json("element")).alias("json_data"), "valid")
 
 
 def records(pages: DataFrame) -> DataFrame:
@@ -81,34 +100,22 @@ def records(pages: DataFrame) -> DataFrame:
     (its exact decimal), plus the raw record Variant ``record``.
     """
     parsed = parsed_pages(pages).filter(F.col("doc").isNotNull())
-    recs = json_elements("doc", "$[1]")
-    # Written value texts line up with the records when there is one per record.
-    aligned = recs.isNotNull() & (size_or_zero("value_texts") == size_or_zero(recs))
+    value_text = _text_at("record", "$.value")
     return parsed.select(
         "page_id", "fetched_at", "file_path", base_name("file_path").alias("source"),
-        F.when(aligned, F.col("value_texts")).alias("value_texts"),
-        F.posexplode(recs).alias("pos", "record"),
-    ).withColumn("written", F.try_element_at("value_texts", F.col("pos") + 1)).select(
+        F.posexplode(json_elements("doc", "$[1]")).alias("pos", "record"),
+    ).select(
         "page_id", (F.col("pos") + 1).alias("record_pos"), "fetched_at", "source", "file_path",
-        json_text("record", "$.indicator.id").alias("indicator_id"),
-        json_text("record", "$.country.id").alias("country_id"),
-        json_text("record", "$.country.value").alias("country_name"),
-        json_text("record", "$.date").alias("date"),
-        _value_text().alias("value_text"),
-        F.try_variant_get("record", "$.value", VALUE_TYPE).alias("value"),
+        _text_at("record", "$.indicator.id").alias("indicator_id"),
+        _text_at("record", "$.country.id").alias("country_id"),
+        _text_at("record", "$.country.value").alias("country_name"),
+        _text_at("record", "$.date").alias("date"),
+        value_text.alias("value_text"),
+        value_text.try_cast(VALUE_TYPE).alias("value"),
         "record",
     )
 
 
-def _value_text() -> Column:
-    """The record's value as written; NULL for JSON null. When the written
-    texts could not be lined up with the records, Variant's rendering of the
-    exact value is used instead."""
-    written = F.col("written")
-    return F.when(written.isNotNull(), F.nullif(written, F.lit("null"))).otherwise(
-        json_text("record", "$.value"))
-
-
 def indicator_key(c) -> Column:
     """Indicator id as matched by the loads: trimmed and upper-cased."""
     return normalize_key(c)
@@ -128,7 +135,9 @@ def record_entries(pages: DataFrame) -> DataFrame:
     """
     recs = records(pages)
     as_map = F.try_variant_get("record", "$", "map<string,string>")
-    return recs.select("page_id", "record_pos", F.explode(as_map).alias("key", "value"))
+    value = F.when(F.startswith("value", F.lit(_NUMBER)), F.substring("value", 2, 1 << 30)).otherwise(_plain_json(F.col("value")))
+    return recs.select("page_id", "record_pos", F.explode(as_map).alias("key", "value")).select(
+        "page_id", "record_pos", "key", value.alias("value"))
 
 
 def page_shapes(pages: DataFrame) -> DataFrame:
