@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
-from .plans import changes
+from .plans import appends, changes, history
 from .plans import feed_reports as fr
 from .plans import reports as rp
 from .plans.warehouse import (ALL_TABLES, ELEMENTS_TABLE, REGION_METRICS, Build, Warehouse, build_warehouse,
@@ -130,6 +130,13 @@ def load_dim_airport(spark, feeds_dir):
     return _publish_one(spark, feeds_dir, "dim_airport")
 
 
+def load_dim_city(spark, feeds_dir):
+    """Cities of known countries; shown with the country's name and region."""
+    cities = _publish_one(spark, feeds_dir, "dim_city")
+    return cities.join(Warehouse.for_feeds(spark, feeds_dir).table("dim_country"), "id_country").select(
+        "id_city", "nm_country", "region", "nm_province", "nm_city", "population")
+
+
 def load_ft_weather_metrics(spark, feeds_dir):
     """Largest yearly air-quality and precipitation readings per country."""
     return _publish_one(spark, feeds_dir, "ft_weather_metrics")
@@ -178,6 +185,38 @@ def apply_feed_changes(spark: SparkSession, feeds_dir: str, as_of: str = EARLIER
     return changes.updated_countries(wh)
 
 
+def _with_survey(spark: SparkSession, feeds_dir: str, year: int) -> Warehouse:
+    """A warehouse that starts from the current one and also holds the kept earlier survey as
+    that of ``year``. Readers of the current warehouse go on seeing one survey."""
+    wh = Warehouse.for_feeds(spark, feeds_dir, "surveys")
+    appends.follow(wh, current_warehouse(spark, feeds_dir))
+    lines = landed.survey_lines(spark, feeds_dir, landed.earlier_state(EARLIER_AS_OF))
+    appends.append_survey(wh, lines, wh.table("geo_country"), year)
+    return wh
+
+
+def append_survey_year(spark: SparkSession, feeds_dir: str, year: int = 2014) -> DataFrame:
+    """Add the survey of another year to the stored country fact, all of it or nothing; returns
+    the fact of all years. Running it again adds nothing."""
+    return appends.fact_with_countries(_with_survey(spark, feeds_dir, year))
+
+
+def maintain_region_metrics(spark: SparkSession, feeds_dir: str, year: int = 2014) -> DataFrame:
+    """Region means over all stored survey years, brought up to date by reading only the rows
+    appended since they were last stored."""
+    wh = _with_survey(spark, feeds_dir, year)
+    appends.update_region_metrics(wh)
+    return wh.table(REGION_METRICS)
+
+
+def country_history(spark: SparkSession, feeds_dir: str, as_of: str = EARLIER_AS_OF, now: str = "2025-01-01") -> DataFrame:
+    """Every state of each country in the build of the earlier feeds and in the current one,
+    with the dates it was valid."""
+    wh = Warehouse.for_feeds(spark, feeds_dir, "history")
+    history.record_builds(wh, [(as_of, earlier_warehouse(spark, feeds_dir, as_of)), (now, current_warehouse(spark, feeds_dir))])
+    return wh.table(history.COUNTRY_HISTORY)
+
+
 def _row_counts(wh: Warehouse) -> DataFrame:
     frames = [wh.table(n).select(F.lit(n).alias("table_name")) for n in ALL_TABLES]
     union = frames[0]
@@ -215,9 +254,10 @@ def refresh_region_metrics(spark, feeds_dir):
 
 
 def stored_region_metrics(spark, feeds_dir):
-    """The stored per-region aggregate as last built or refreshed, without
-    recomputing it."""
-    return _t(spark, feeds_dir, REGION_METRICS)
+    """The stored per-region aggregate as last built or refreshed. Nothing is built or listed
+    for it, whatever has landed since, unless no warehouse was ever published."""
+    wh = Warehouse.for_feeds(spark, feeds_dir)
+    return (wh if wh.has(REGION_METRICS) else current_warehouse(spark, feeds_dir)).table(REGION_METRICS)
 
 
 # --- star reports -----------------------------------------------------------

@@ -16,6 +16,7 @@ from ..functions.nested import first_child, last_child
 from ..functions.numbers import WIDE
 from ..functions.text import normalize_key, token_list
 from ..operators.keys import with_surrogate_keys
+from ..sources.elements import child_texts
 from ..sources.indicators import AIR_QUALITY, PRECIPITATION, indicator_key, year_of
 from ..schemas import TableSpec
 
@@ -138,6 +139,19 @@ def load_dim_airport(airports: DataFrame, countries: DataFrame,
     return keyed.select("id_airport", "id_country", "nm_airport")
 
 
+def load_dim_city(elements: DataFrame, dim_country: DataFrame) -> DataFrame:
+    """Every named city inside a country directly under the root, once per dimension row of
+    that country. The innermost province around it counts, and its last listed population."""
+    around = F.get("enclosing", F.lit(1))
+    province = F.try_element_at(F.filter("enclosing", lambda e: e["tag"] == "province"), F.lit(-1))
+    cities = elements.filter((F.col("tag") == "city") & (around["tag"] == "country")).select(
+        "fonte", "doc_id", "position", normalize_key(around["name"]).alias("name_key"), province["name"].alias("nm_province"),
+        first_child(child_texts("name")).alias("nm_city"),
+        F.trim(last_child(child_texts("population"))).try_cast("bigint").alias("population"))
+    resolved = cities.filter("nm_city IS NOT NULL").join(country_ids_by_name(dim_country), "name_key").drop("name_key")
+    return with_surrogate_keys(resolved, "id_city", ["fonte", "doc_id", "position", "id_country"])
+
+
 def weather_readings(records: DataFrame) -> DataFrame:
     """Air-quality and precipitation records with a value, keyed for matching:
     (name_key, country_name, year, is_air, value)."""

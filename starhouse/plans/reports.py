@@ -161,18 +161,43 @@ def airport_counts(dim_airport: DataFrame, dim_country: DataFrame) -> DataFrame:
                     F.col("airports_region_count").cast("bigint").alias("airports_region_count")))
 
 
+# Measures of the stored region aggregate: fact column, its scale, places of the mean,
+# name and type of the result.
+REGION_MEANS = [
+    ("population", 0, 0, "avg_population", "decimal(28,0)"),
+    ("happiness_score", FACT_SCALE, 2, "avg_happiness", "decimal(14,2)"),
+    ("economy_score", FACT_SCALE, 2, "avg_gdp", "decimal(14,2)"),
+    ("freedom_score", FACT_SCALE, 2, "avg_freedom", "decimal(14,2)"),
+    ("gov_corruption", FACT_SCALE, 2, "avg_corruption_percept", "decimal(14,2)"),
+    ("generosity_score", FACT_SCALE, 4, "avg_generosity", "decimal(14,4)"),
+    ("health_score", FACT_SCALE, 2, "avg_life_expectancy", "decimal(14,2)"),
+    ("family_score", FACT_SCALE, 2, "avg_family_score", "decimal(14,2)"),
+    ("dystopia_compare_score", FACT_SCALE, 2, "avg_dystopia_score", "decimal(14,2)"),
+]
+
+
+def region_sums(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
+    """Per region, the exact sum and the number of values of each measure."""
+    return _with_country(fact, dim_country, "left").groupBy("region").agg(
+        *[F.sum(scaled_units(c, scale)).alias(f"sum_{c}") for c, scale, *_ in REGION_MEANS],
+        *[F.count(c).alias(f"count_{c}") for c, *_ in REGION_MEANS])
+
+
+def add_region_sums(sums: DataFrame) -> DataFrame:
+    """Sums of the same region added up."""
+    return sums.groupBy("region").agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.dtypes if c != "region"])
+
+
+def region_means(sums: DataFrame) -> DataFrame:
+    """The means that region sums stand for."""
+    return sums.select("region", *[
+        round_rational(F.col(f"sum_{c}"), F.col(f"count_{c}") * F.lit(10 ** scale).cast(INTEGER), digits).cast(kind).alias(name)
+        for c, scale, digits, name, kind in REGION_MEANS])
+
+
 def region_metrics(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Per-region means of the country fact (the stored region aggregate)."""
-    rows = _with_country(fact, dim_country, "left")
-    two = [("happiness_score", "avg_happiness"), ("economy_score", "avg_gdp"),
-           ("freedom_score", "avg_freedom"), ("gov_corruption", "avg_corruption_percept")]
-    rest = [("health_score", "avg_life_expectancy"), ("family_score", "avg_family_score"),
-            ("dystopia_compare_score", "avg_dystopia_score")]
-    return rows.groupBy("region").agg(
-        exact_mean("population", 0, 0).cast("decimal(28,0)").alias("avg_population"),
-        *[exact_mean(c, FACT_SCALE, 2).cast("decimal(14,2)").alias(o) for c, o in two],
-        exact_mean("generosity_score", FACT_SCALE, 4).cast("decimal(14,4)").alias("avg_generosity"),
-        *[exact_mean(c, FACT_SCALE, 2).cast("decimal(14,2)").alias(o) for c, o in rest])
+    return region_means(region_sums(fact, dim_country))
 
 
 def country_profile(dim_country: DataFrame, dim_religion: DataFrame, dim_language: DataFrame,

@@ -3,7 +3,7 @@
 Layout under the warehouse root::
 
     runs/<run_id>/<table>/     Parquet folders written by one build
-    commits/<seq>.json         manifest: table name → folder, input fingerprint
+    commits/<seq>.json         manifest: table name → folder or folders, input fingerprint
 
 A build writes only into its own new run folder. Publishing creates the next
 manifest with an exclusive create, which either fully succeeds or fails; the
@@ -43,6 +43,15 @@ class LoadError(RuntimeError):
     """A load found invalid input or constraint violations; nothing was published."""
 
 
+def folder_list(entry: str | list[str]) -> list[str]:
+    return [entry] if isinstance(entry, str) else list(entry)
+
+
+def new_run_id() -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:10]}"
+
+
 class Warehouse:
     """A published warehouse: the current manifest and its tables."""
 
@@ -83,25 +92,45 @@ class Warehouse:
         m = self.manifest()
         return bool(m) and name in m["tables"]
 
-    def table(self, name: str) -> DataFrame:
+    def latest(self) -> int | None:
+        """The number of the current manifest."""
+        return max(self._commit_numbers(), default=None)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a published table, in the order they were added."""
         m = self.manifest()
         if not m or name not in m["tables"]:
             raise KeyError(f"table {name} is not published in {self.root}")
-        return self.spark.read.parquet(m["tables"][name])
+        return folder_list(m["tables"][name])
+
+    def mark(self, folder: str):
+        """What was noted of a published folder."""
+        return self.manifest().get("marks", {}).get(folder)
 
-    def publish(self, run_id: str, tables: dict[str, str], fingerprint: str,
-                replace_all: bool = False, last_country_id: int | None = None) -> dict:
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*self.folders(name))
+
+    def publish(self, run_id: str, tables: dict[str, str | list[str]], fingerprint: str,
+                replace_all: bool = False, last_country_id: int | None = None,
+                marks: dict | None = None, after: int | None = None) -> dict:
         """Make ``tables`` current together. With ``replace_all`` the new
         manifest holds only these tables; otherwise it carries the other
         tables of the previous manifest forward. ``last_country_id`` is the highest
-        country id given so far, for updates that must not give one twice."""
+        country id given so far, for updates that must not give one twice. ``marks`` notes
+        what a folder holds. With ``after``, publishing fails unless that manifest is still
+        the current one."""
         numbers = self._commit_numbers()
+        if after is not None and numbers[-1] != after:
+            raise LoadError(f"another build published {self.root} meanwhile")
         previous = self.manifest() if numbers else None
         merged = {} if replace_all or not previous else dict(previous["tables"])
         merged.update(tables)
         prints = {} if replace_all or not previous else dict(previous.get("fingerprints", {}))
         prints.update({name: fingerprint for name in tables})
+        used = {f for entry in merged.values() for f in folder_list(entry)}
+        noted = {**((previous or {}).get("marks", {})), **(marks or {})}
         manifest = {"run": run_id, "tables": merged, "fingerprints": prints,
+                    "marks": {f: m for f, m in noted.items() if f in used},
                     "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
                     "previous": numbers[-1] if numbers else None,
                     "last_country_id": last_country_id or (self.manifest() or {}).get("last_country_id")}
@@ -119,7 +148,7 @@ class Warehouse:
         for n in self._commit_numbers():
             m = json.loads(self.store.read_text(f"{self.commits_dir}/{n:012d}.json"))
             referenced.add(m["run"])
-            referenced.update(p.rstrip("/").rsplit("/", 2)[-2] for p in m["tables"].values())
+            referenced.update(f.rstrip("/").rsplit("/", 2)[-2] for p in m["tables"].values() for f in folder_list(p))
         return [r for r in self.store.list_names(f"{self.root}/runs") if r not in referenced]
 
     # -- catalog -----------------------------------------------------------
@@ -132,13 +161,23 @@ class Warehouse:
             return
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        for name, path in manifest["tables"].items():
-            qualified = f"{self.database}.{name}"
+        views = {r.viewName for r in spark.sql(f"SHOW VIEWS IN {self.database}").collect()}
+        for name, entry in manifest["tables"].items():
+            qualified, folders = f"{self.database}.{name}", folder_list(entry)
+            if len(folders) > 1:
+                # A catalog table has one folder; rows of several are shown by a view.
+                if name not in views:
+                    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+                parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{f}`" for f in folders)
+                spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {parts}")
+                continue
+            if name in views:
+                spark.sql(f"DROP VIEW {qualified}")
             if spark.catalog.tableExists(qualified):
-                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folders[0]}'")
                 spark.sql(f"REFRESH TABLE {qualified}")
             else:
-                spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+                spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folders[0]}'")
         if "ft_country_metrics" in manifest["tables"] and "dim_country" in manifest["tables"]:
             spark.sql(COUNTRY_METRICS_VIEW_SQL.format(db=self.database))
 
@@ -165,8 +204,10 @@ def feeds_fingerprint(spark: SparkSession, feeds_dir: str,
     return hashlib.sha1(json.dumps(parts).encode("utf-8")).hexdigest()
 
 
-def _first_rows(df: DataFrame, n: int = 10) -> list:
-    return [r.asDict() for r in df.limit(n).collect()]
+def fail_if_any(violations: DataFrame, what: str) -> None:
+    rows = [r.asDict() for r in violations.limit(10).collect()]
+    if rows:
+        raise LoadError(f"{what}: {len(rows)}+ violations, e.g. {rows[:5]}")
 
 
 class Build:
@@ -194,8 +235,7 @@ class Build:
         self.spark = warehouse.spark
         self.feeds_dir = feeds_dir
         self.load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        self.run_id = f"{stamp}-{uuid.uuid4().hex[:10]}"
+        self.run_id = new_run_id()
         self.run_dir = f"{warehouse.root}/runs/{self.run_id}"
         self.paths: dict[str, str] = {}
         self._frames: dict[str, DataFrame] = {}
@@ -215,15 +255,13 @@ class Build:
             if (published and name not in self.rebuild and name in published["tables"]
                     and published.get("fingerprints", {}).get(name) == self._fingerprint):
                 self.paths[name] = published["tables"][name]
-                self._frames[name] = self.spark.read.parquet(self.paths[name])
+                self._frames[name] = self.spark.read.parquet(*folder_list(self.paths[name]))
             else:
                 getattr(self, f"_build_{name}")()
         return self._frames[name]
 
     def _fail_if_any(self, violations: DataFrame, what: str) -> None:
-        rows = _first_rows(violations)
-        if rows:
-            raise LoadError(f"{what}: {len(rows)}+ violations, e.g. {rows[:5]}")
+        fail_if_any(violations, what)
 
     # -- feeds -------------------------------------------------------------
     def lines(self) -> DataFrame:
@@ -335,6 +373,9 @@ class Build:
         self._load(schemas.DIM_AIRPORT, loads.load_dim_airport(
             self.get("geo_airport"), self.get("geo_country"), self.get("dim_country")))
 
+    def _build_dim_city(self) -> None:
+        self._load(schemas.DIM_CITY, loads.load_dim_city(self.get(ELEMENTS_TABLE), self.get("dim_country")))
+
     def _build_ft_weather_metrics(self) -> None:
         self._load(schemas.FT_WEATHER_METRICS, loads.load_ft_weather_metrics(
             self.get(RECORDS_TABLE), self.get("dim_country")))

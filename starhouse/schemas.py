@@ -83,6 +83,13 @@ DIM_SEA = TableSpec("dim_sea", [
     key=["id_sea", "id_country"], required=["id_sea", "id_country"], widths={"nm_sea": 60},
     references_country=True, comment="Sea and bordering country pairs")
 
+# Loaded on request, not by a full build.
+DIM_CITY = TableSpec("dim_city", [
+    ("id_city", "bigint"), ("id_country", "bigint"), ("nm_province", "string"), ("nm_city", "string"),
+    ("population", "bigint")],
+    key=["id_city"], required=["id_city", "id_country", "nm_city"], references_country=True,
+    comment="Cities of known countries, with the province around them")
+
 FT_COUNTRY_METRICS = TableSpec("ft_country_metrics", [
     ("id_country", "bigint"), ("year", "int"), ("population", "bigint"),
     ("happiness_score", M), ("economy_score", M), ("freedom_score", M), ("gov_corruption", M),
