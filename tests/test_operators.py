@@ -154,4 +154,4 @@ def test_record_values_as_written(spark):
     pages2 = spark.createDataFrame([(2, "p/x.json", None, missing)],
                                    "page_id long, file_path string, fetched_at timestamp, body string")
     texts = [r.value_text for r in indicators.records(pages2).orderBy("record_pos").collect()]
-    assert texts[0] == "534" and texts[3] is None
+    assert texts == ["534.0", "7.1e-06", None, None]
