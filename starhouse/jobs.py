@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
-from .plans import appends, changes, history
+from .plans import appends, changes, geography, history
 from .plans import feed_reports as fr
 from .plans import reports as rp
 from .plans.warehouse import (ALL_TABLES, ELEMENTS_TABLE, REGION_METRICS, Build, Warehouse, build_warehouse,
@@ -383,6 +383,14 @@ def staged_airports(spark, feeds_dir):
     return fr.staged_airports(_t(spark, feeds_dir, "geo_airport"))
 
 
+def nearest_airports(spark, feeds_dir, k: int = 3):
+    return geography.nearest_airports(_t(spark, feeds_dir, "geo_airport"), k)
+
+
+def travel_steps(spark, feeds_dir, start: str = "MR"):
+    return geography.travel_steps(*_star(spark, feeds_dir, "geo_country", "geo_sea"), start)
+
+
 def unresolved_member_codes(spark, feeds_dir):
     wh = current_warehouse(spark, feeds_dir)
     return fr.unresolved_member_codes(wh.table("geo_organization"), wh.table("geo_sea"),

@@ -29,7 +29,7 @@ _TEXTS = "array<string>"
 COUNTRY_FIELDS = (f"_car_code string, _memberships string, name {_TEXTS}, "
                   f"population {_TEXTS}, infant_mortality {_TEXTS}, inflation {_TEXTS}, "
                   f"unemployment {_TEXTS}, government {_TEXTS}, religion {_TEXTS}, "
-                  f"language {_TEXTS}")
+                  f"language {_TEXTS}, border array<struct<_country string>>")
 ORGANIZATION_FIELDS = f"name {_TEXTS}, members array<struct<_country string>>"
 SEA_FIELDS = f"_country string, name {_TEXTS}"
 AIRPORT_FIELDS = (f"_iatacode string, _country string, name {_TEXTS}, latitude {_TEXTS}, "
@@ -101,7 +101,8 @@ def countries(parsed: DataFrame) -> DataFrame:
         F.try_element_at(e["unemployment"], F.lit(1)).alias("unemployment"),
         or_empty(e["government"]).alias("governments"),
         or_empty(e["religion"]).alias("religions"),
-        or_empty(e["language"]).alias("languages"))
+        or_empty(e["language"]).alias("languages"),
+        or_empty(F.transform(e["border"], lambda b: b["_country"])).alias("borders"))
 
 
 def organizations(parsed: DataFrame) -> DataFrame:
