@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
-from .plans import appends, changes, geography, history
+from .plans import appends, changes, geography, history, regression
 from .plans import feed_reports as fr
 from .plans import reports as rp
 from .plans.warehouse import (ALL_TABLES, ELEMENTS_TABLE, REGION_METRICS, Build, Warehouse, build_warehouse,
@@ -344,6 +344,10 @@ def happiness_correlations(spark, feeds_dir):
         *_star(spark, feeds_dir, "ft_country_metrics", "ft_weather_metrics", "dim_country"))
 
 
+def happiness_factors(spark, feeds_dir):
+    return regression.happiness_factors(*_star(spark, feeds_dir, "ft_country_metrics"))
+
+
 def weather_trends(spark, feeds_dir):
     return rp.weather_trends(*_star(spark, feeds_dir, "ft_weather_metrics", "dim_country"))
 
