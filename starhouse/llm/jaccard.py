@@ -225,11 +225,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, n: int = 5, id_col: str
 
     Words are runs without white space, compared without ASCII case. Two documents are
     linked when their sets of ``n``-word sequences have a Jaccard similarity of at least
-    ``percent``; a group is what links connect. Returns (doc_id, n_shingles,
+    ``percent`` (50 to 100); a group is what links connect. Returns (doc_id, n_shingles,
     component_id), the latter being the smallest id of the group. Null texts and
     texts without words have no sequences and stand alone. Null ids come back null. Rows
-    that share an id count as one document, linked by any of their texts. Other columns are ignored.
+    that share an id count as one document, linked by any of their texts. Other columns are ignored,
+    and an empty table gives an empty one. Below 50 % sketches of linked documents could be too
+    far apart in size to be compared, so such calls are refused.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must lie between 50 and 100")
     spark = docs.sparkSession
     prepare(spark)
     no_id = F.lit(-(1 << 63)).cast("long")

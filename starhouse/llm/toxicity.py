@@ -202,8 +202,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.3,
 
     ``evidence`` lists the ids of the nearest examples. Null and empty texts, like
     all without a word of the examples, get the toxic share of all labelled texts and
-    no evidence.
-    Other columns are ignored."""
+    no evidence. Repeated rows are scored one by one, an empty table gives an empty one,
+    and other columns are ignored. Whole texts count, however long."""
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

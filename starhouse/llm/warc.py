@@ -29,7 +29,9 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     the smallest id is a response and the others are revisits that refer to it.
     Null html is an empty payload, a null url an empty target. A null id counts
     as larger than all others; rows that repeat a response's id with the same
-    payload are responses too. ``date`` is the capture time put in the headers.
+    payload are responses too. ``date`` is the capture time put in the headers. An empty
+    table gives an empty archive, other columns are ignored, and a task's memory
+    follows its longest page.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
