@@ -344,6 +344,10 @@ def happiness_correlations(spark, feeds_dir):
         *_star(spark, feeds_dir, "ft_country_metrics", "ft_weather_metrics", "dim_country"))
 
 
+def country_year_panel(spark, feeds_dir):
+    return fr.country_year_panel(*_star(spark, feeds_dir, "dim_country", ELEMENTS_TABLE, "ft_weather_metrics", "ft_country_metrics"))
+
+
 def happiness_factors(spark, feeds_dir):
     return regression.happiness_factors(*_star(spark, feeds_dir, "ft_country_metrics"))
 

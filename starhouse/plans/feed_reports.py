@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.nested import concat_children, first_child, json_elements, size_or_zero
-from ..functions.numbers import WIDE, exact_mean, masked_number
+from ..functions.numbers import INTEGER, WIDE, exact_mean, is_integer_text, masked_number, round_rational
 from ..functions.text import normalize_key, tokens_with_repeats, token_count
 from ..operators.keys import with_surrogate_keys
 from ..operators.ranks import rank_by_value
@@ -52,6 +52,42 @@ def xml_high_unemployment(countries: DataFrame, above: float = 20) -> DataFrame:
             .select("country_name", "government", "unemployment"))
 
 
+def population_counts(elements: DataFrame) -> DataFrame:
+    """(name_key, counts): the dated population counts of each country under a root, by year.
+    Of several for one year, the last listed holds."""
+    countries = elements.filter((F.col("tag") == "country") & (F.size("enclosing") == 1))
+    first_name = F.get(F.filter("children", lambda c: c["tag"] == "name"), F.lit(0))["text"]
+    listed = countries.select(normalize_key(first_name).alias("name_key"), "doc_id", "position",
+                              F.posexplode(F.filter("children", lambda c: c["tag"] == "population")).alias("turn", "c"))
+    year, count = F.try_element_at("c.attributes", F.lit("year")), F.col("c.text")
+    return (listed.filter(F.col("name_key").isNotNull() & is_integer_text(year) & is_integer_text(count))
+            .groupBy("name_key", F.trim(year).cast("int").alias("year"))
+            .agg(F.max_by(F.trim(count).cast("bigint"), F.struct("doc_id", "position", "turn")).alias("population"))
+            .groupBy("name_key").agg(F.sort_array(F.collect_list(F.struct("year", "population"))).alias("counts")))
+
+
+def country_year_panel(dim_country: DataFrame, elements: DataFrame, weather: DataFrame, fact: DataFrame,
+                       first: int = 1995, last: int = 2015) -> DataFrame:
+    """Every country in every year, with its population, weather and happiness.
+
+    Between two counts the population follows a straight line; before the first and after
+    the last it is unknown. Nothing else is filled in."""
+    rows = (dim_country.withColumn("name_key", normalize_key("nm_country"))
+            .join(population_counts(elements), "name_key", "left")
+            .withColumn("year", F.explode(F.sequence(F.lit(first), F.lit(last)))))
+    rows = rows.withColumn("before", F.try_element_at(F.filter("counts", lambda c: c["year"] <= F.col("year")), F.lit(-1))) \
+        .withColumn("after", F.get(F.filter("counts", lambda c: c["year"] >= F.col("year")), F.lit(0)))
+    counted = F.coalesce(F.col("before.year") == F.col("year"), F.lit(False))
+    span, gone = F.col("after.year") - F.col("before.year"), F.col("year") - F.col("before.year")
+    weighed = (F.col("before.population").cast(INTEGER) * (span - gone) + F.col("after.population").cast(INTEGER) * gone)
+    between = round_rational(weighed, span, 0).cast("bigint")
+    return (rows.join(weather, ["id_country", "year"], "left")
+            .join(fact.select("id_country", "year", "happiness_score"), ["id_country", "year"], "left")
+            .select("nm_country", "region", "year", F.when(counted, F.col("before.population")).otherwise(between).alias("population"),
+                    counted.alias("counted"), F.col("avg_air_quality").alias("air_quality"),
+                    F.col("avg_precipitation").alias("precipitation"), "happiness_score"))
+
+
 def _xml_escape(c: Column) -> Column:
     return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")),
                                F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))

@@ -22,12 +22,13 @@ from ..functions.text import base_name
 from .geo import bound_document_batches, without_doctype
 
 ELEMENT_SCHEMA = ("doc_id long, fonte string, position int, tag string, attributes map<string, string>, "
-                  "children array<struct<tag: string, text: string>>, "
+                  "children array<struct<tag: string, text: string, attributes: map<string, string>>>, "
                   "enclosing array<struct<tag: string, name: string>>")
 _ROW = pa.schema([
     ("doc_id", pa.int64()), ("fonte", pa.string()), ("position", pa.int32()), ("tag", pa.string()),
     ("attributes", pa.map_(pa.string(), pa.string())),
-    ("children", pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string())]))),
+    ("children", pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string()),
+                                     ("attributes", pa.map_(pa.string(), pa.string()))]))),
     ("enclosing", pa.list_(pa.struct([("tag", pa.string()), ("name", pa.string())])))])
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +40,7 @@ class Element:
     attributes: dict[str, str]
     parent: Element | None
     texts: list[str] = field(default_factory=list)
-    children: list[tuple[str, str]] = field(default_factory=list)
+    children: list[tuple[str, str, dict[str, str]]] = field(default_factory=list)
     name: str | None = None
     is_leaf: bool = True
 
@@ -50,7 +51,7 @@ class Element:
 
 def elements_of(text: str, tags: tuple[str, ...]) -> list[Element]:
     """The elements of a document with one of ``tags``, in the order of their start tags,
-    each with the texts of its children that hold no elements."""
+    each with its children that hold no elements."""
     found: list[Element] = []
     current: Element | None = None
 
@@ -69,7 +70,7 @@ def elements_of(text: str, tags: tuple[str, ...]) -> list[Element]:
         if done.is_leaf and current:
             text = "".join(done.texts)
             if current.tag in tags:
-                current.children.append((tag, text))
+                current.children.append((tag, text, done.attributes))
             if tag == "name" and current.name is None:
                 current.name = text
 
@@ -88,7 +89,7 @@ def find_elements(docs: DataFrame, tags: tuple[str, ...]) -> DataFrame:
     """One row per element of ``tags`` at any depth of each document.
 
     Returns doc_id, fonte (the file name), position (1-based, by start tag), tag,
-    attributes, children (tag and text of each child without elements of its own) and
+    attributes, children (tag, text and attributes of each child without elements of its own) and
     enclosing: the elements around it, root first, with the text of their first name
     child. A malformed document fails the job.
     """
@@ -103,7 +104,7 @@ def find_elements(docs: DataFrame, tags: tuple[str, ...]) -> DataFrame:
                     raise ValueError(f"document {doc_id}: malformed XML: {exc}") from exc
                 yield pa.RecordBatch.from_pylist([
                     {"doc_id": doc_id, "fonte": fonte, "position": k, "tag": e.tag, "attributes": list(e.attributes.items()),
-                     "children": [{"tag": t, "text": text} for t, text in e.children],
+                     "children": [{"tag": t, "text": text, "attributes": list(a.items())} for t, text, a in e.children],
                      "enclosing": [{"tag": a.tag, "name": a.name} for a in e.enclosing()]}
                     for k, e in enumerate(found, 1)], _ROW)
 
