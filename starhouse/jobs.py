@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
-from .plans import appends, changes, geography, history, regression
+from .plans import appends, changes, geography, history, name_suggestions, regression
 from .plans import feed_reports as fr
 from .plans import reports as rp
 from .plans.warehouse import (ALL_TABLES, ELEMENTS_TABLE, REGION_METRICS, Build, Warehouse, build_warehouse,
@@ -449,6 +449,11 @@ def resolve_alternative_names(spark, feeds_dir):
                                         _t(spark, feeds_dir, "geo_country"))
 
 
+def suggest_feed_names(spark, feeds_dir):
+    return name_suggestions.suggest_feed_names(unmatched_feed_names(spark, feeds_dir),
+                                               _t(spark, feeds_dir, "dim_country"))
+
+
 def indicator_revisions(spark, feeds_dir):
     return fr.indicator_revisions(*_star(spark, feeds_dir, "pages_parsed", "indicator_records"))
 
