@@ -116,6 +116,27 @@ def records(pages: DataFrame) -> DataFrame:
     )
 
 
+def _spelling_free(text: Column) -> Column:
+    """A scalar's text in which all spellings of one number are the same: its digits without
+    zeros around them, and the power of ten they stand for."""
+    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
+    digits = F.ltrim(F.concat(F.regexp_extract(text, "^.-?([0-9]+)", 1), fraction), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("decimal(38,0)"), F.lit(0))
+    power = exponent - F.length(fraction) + F.length(digits) - F.length(kept)
+    number = F.when(kept == "", "0").otherwise(F.concat(F.regexp_extract(text, "^.(-?)", 1), kept, F.lit("e"), power.cast("string")))
+    return F.when(F.startswith(text, F.lit(_NUMBER)), F.concat(F.lit(_NUMBER), number)).otherwise(text)
+
+
+def answer_digest() -> Column:
+    """A digest of the readings (country, date, value) of a parsed page, whatever their order,
+    repeats and number spelling; NULL when the page is no answer."""
+    readings = F.transform(json_elements("doc", "$[1]"), lambda record: F.to_json(F.struct(*[
+        _spelling_free(json_text(record, path)).alias(name)
+        for name, path in (("country", "$.country.id"), ("date", "$.date"), ("value", "$.value"))])))
+    return F.sha2(F.array_join(F.array_sort(F.array_distinct(readings)), "\n"), 256)
+
+
 def indicator_key(c) -> Column:
     """Indicator id as matched by the loads: trimmed and upper-cased."""
     return normalize_key(c)
