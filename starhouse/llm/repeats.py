@@ -165,8 +165,11 @@ def recurring_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     with Scratch(spark, "runs") as scratch:
         runs = scratch.keep(docs.where(F.octet_length("text") >= length).mapInArrow(_runs(length), _RUNS))
         for grain in (*GRAINS, None):
-            buckets = (runs.groupBy("core").agg(F.count(F.lit(1)).alias("members"), (F.min("hull") == F.max("hull")).alias("alike"))
-                       .where("members > 1").select("core", "alike"))
+            # Stored first: a join with a table as it lies can be broadcast or split where one bucket is
+            # far larger than the others, one with an aggregate by the same key can't.
+            buckets = scratch.keep(
+                runs.groupBy("core").agg(F.count(F.lit(1)).alias("members"), (F.min("hull") == F.max("hull")).alias("alike"))
+                .where("members > 1").select("core", "alike"))
             shared = scratch.keep(runs.join(buckets, "core"))
             found.append(shared.where("alike").select(*_KEY, "first", "n"))
             release(spark)
