@@ -38,6 +38,15 @@ def round_decimal(c, precision: int, scale: int) -> Column:
     return _round_to(_col(c), precision, scale)
 
 
+def strict_number(c, dtype: str, what: str) -> Column:
+    """Text to a number of type ``dtype``. Blank text is NULL; other text that is no such
+    number fails the job, whatever the session's ANSI setting."""
+    text = F.trim(_col(c))
+    number = text.try_cast(dtype)
+    bad = (text != "") & number.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"{what}: not a number: "), text))).otherwise(number)
+
+
 def is_integer_text(c) -> Column:
     return F.trim(_col(c)).rlike(r"^[+-]?[0-9]+$")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.nested import first_child, last_child
-from ..functions.numbers import WIDE
+from ..functions.numbers import WIDE, strict_number
 from ..functions.text import normalize_key, token_list
 from ..operators.keys import with_surrogate_keys
 from ..sources.elements import child_texts
@@ -193,13 +193,12 @@ SURVEY_TO_FACT = [
 
 
 def country_rates(countries: DataFrame) -> DataFrame:
-    """Per named XML country: last population and first economic rates."""
+    """Per named XML country: last population and first economic rates. Text that is no
+    number fails the job."""
     return named_countries(countries).select(
         "name_key",
-        F.trim(last_child("populations")).try_cast("bigint").alias("population"),
-        F.trim("infant_mortality").try_cast(WIDE).alias("infant_mortality_pct"),
-        F.trim("unemployment").try_cast(WIDE).alias("unemployment_pct"),
-        F.trim("inflation").try_cast(WIDE).alias("inflation_pct"))
+        strict_number(last_child("populations"), "bigint", "population").alias("population"),
+        *[strict_number(rate, WIDE, rate).alias(f"{rate}_pct") for rate in ("infant_mortality", "unemployment", "inflation")])
 
 
 def load_ft_country_metrics(survey: DataFrame, countries: DataFrame, dim_country: DataFrame,

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from starhouse.functions.numbers import exact_mean, masked_number, round_rationa
 from starhouse.functions.text import has_token, normalize_key, token_list
 from starhouse.operators.keys import with_surrogate_keys
 from starhouse.operators.ranks import dense_rank_within, rank_by_value
+from starhouse.plans import loads
 from starhouse.sources import survey
 
 
@@ -155,3 +157,14 @@ def test_record_values_as_written(spark):
                                    "page_id long, file_path string, fetched_at timestamp, body string")
     texts = [r.value_text for r in indicators.records(pages2).orderBy("record_pos").collect()]
     assert texts == ["534.0", "7.1e-06", None, None]
+
+
+def test_country_rates_that_are_no_numbers_fail(spark):
+    schema = ("names array<string>, populations array<string>, infant_mortality string, unemployment string, inflation string")
+    rates = lambda *row: loads.country_rates(spark.createDataFrame([(["Dorne"], *row)], schema)).collect()
+    found = rates(["7", " 50 "], None, " ", "-1.5")[0]
+    assert (found.population, found.infant_mortality_pct, found.unemployment_pct) == (50, None, None)
+    assert found.inflation_pct == Decimal("-1.5")
+    for bad in ((["many"], None, None, None), (["50"], None, "4,5", None)):
+        with pytest.raises(Exception, match="not a number"):
+            rates(*bad)
