@@ -32,6 +32,20 @@ def test_surrogate_keys_dense_and_partition_independent(spark):
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, other.collect()), key=str)
 
 
+def test_surrogate_keys_leave_long_columns_on_the_executors(spark):
+    """20 MB of texts are numbered while the driver takes 1 MB of results at most."""
+    df = spark.range(200, numPartitions=4).select(
+        (F.lit(200) - F.col("id")).alias("k"), F.repeat(F.sha2(F.col("id").cast("string"), 512), F.lit(800)).alias("text"))
+    conf, setting = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = conf.get(setting, "1g")
+    conf.set(setting, "1m")
+    try:
+        numbered = with_surrogate_keys(df, "id", ["k"])
+        assert numbered.filter("id = k").count() == 200
+    finally:
+        conf.set(setting, before)
+
+
 def test_rank_by_value_equals_rank_window(spark):
     rnd = random.Random(3)
     data = [(i, rnd.choice(["x", "y", "z"]), rnd.choice([None, 1, 2, 2, 3, 5, 5, 5]))
