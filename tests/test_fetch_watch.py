@@ -11,9 +11,10 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from starhouse.plans.warehouse import Warehouse
-from starhouse.streaming.fetch_watch import CHANGED, OVERDUE, PATIENCE, watch_indicator_fetches
+from starhouse.streaming.fetch_watch import CHANGED, OVERDUE, PATIENCE, RequestWatch, watch_indicator_fetches
 
 PAGE_SCHEMA = ("page_id bigint, file_path string, indicator_code string, country_code string, "
                "page_no int, fetched_at timestamp, body string")
@@ -84,3 +85,62 @@ def test_late_pages_and_restarts(spark):
     # B is reported by its timer: its next page comes later, and is no answer.
     assert [r.fetches for r in reports if r.country_code == "B" and r.event == OVERDUE] == [2]
     assert {r.country_code for r in reports if r.event == CHANGED} == {"A", "D"}
+
+
+class _Answers(dict):
+    """The stored answers of one request, with a count of the calls for them."""
+    calls = 0
+
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+class _Request:
+    """Stands in for the state of one request, its timers and the watermark."""
+
+    def __init__(self):
+        self.counts, self.answers = None, _Answers()
+
+    def getValueState(self, *_):
+        return self
+
+    def getMapState(self, *_):
+        return self.answers
+
+    def exists(self):
+        return self.counts is not None
+
+    def get(self):
+        return self.counts
+
+    def update(self, counts):
+        self.counts = counts
+
+    def registerTimer(self, at):
+        pass
+
+    deleteTimer = registerTimer
+
+    def getCurrentWatermarkInMs(self):
+        return 0
+
+
+def test_stored_answers_are_asked_for_only_when_answers_differ():
+    """Made-up answers "a" to "c"; every one counts once, also when it comes back."""
+    state, watch = _Request(), RequestWatch(PATIENCE)
+    watch.init(state)
+
+    def versions(*answers):
+        pages = iter([Row(page_us=k, answer=a) for k, a in enumerate(answers)])
+        return next(watch.handleInputRows(("X", "A", 1), pages, state)).versions
+
+    assert versions(None, "a", "a") == 1
+    assert versions("a") == 1
+    assert state.answers.calls == 0
+    assert versions("b", "a", "b") == 2
+    assert versions("a", "c", "b") == 3
