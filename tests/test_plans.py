@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from starhouse import jobs
+from starhouse.operators.checks import check_foreign_key
 from starhouse.plans import loads
 from starhouse.plans.warehouse import current_warehouse
 
@@ -50,3 +51,19 @@ def test_scan_prunes_columns(spark, golden):
     plan = _plan(wh.table("indicator_records").select("country_name").filter("date = '2015'"))
     assert "ReadSchema: struct<country_name:string,date:string>" in plan
     assert "PushedFilters: [IsNotNull(date), EqualTo(date,2015)]" in plan
+
+
+def test_growing_tables_are_not_gathered_in_the_driver(spark, golden):
+    """However small the files are, countries are joined without broadcasting them."""
+    wh = current_warehouse(spark, golden)
+    countries, dim = wh.table("geo_country"), wh.table("dim_country")
+    plans = [loads.country_ids_by_code(countries, dim), loads.load_dim_religion(countries, dim),
+             loads.load_ft_country_metrics(wh.table("stg_happiness"), countries, dim),
+             check_foreign_key(wh.table("dim_sea"), dim, "dim_sea", "id_country"),
+             jobs.region_happiness(spark, golden), jobs.country_year_panel(spark, golden),
+             jobs.indicator_coverage(spark, golden), jobs.country_profile(spark, golden)]
+    for df in plans:
+        text = _plan(df)
+        assert "SortMergeJoin" in text
+        for line in text.splitlines():
+            assert "BroadcastHashJoin [id_country" not in line and "BroadcastHashJoin [name_key" not in line
