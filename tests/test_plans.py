@@ -67,3 +67,9 @@ def test_growing_tables_are_not_gathered_in_the_driver(spark, golden):
         assert "SortMergeJoin" in text
         for line in text.splitlines():
             assert "BroadcastHashJoin [id_country" not in line and "BroadcastHashJoin [name_key" not in line
+
+
+@pytest.mark.parametrize("name", ["travel_steps"])
+def test_codes_and_words_are_not_gathered_in_the_driver(spark, golden, name):
+    text = _plan(getattr(jobs, name)(spark, golden))
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
