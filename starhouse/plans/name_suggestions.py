@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import sorted_join
 from ..schemas import DIM_COUNTRY
 
 # Shorter words must be equal: one letter makes too many of them another word.
@@ -40,7 +41,7 @@ def _spellings(word: str) -> Column:
 def _agreeing_words(heard: DataFrame, known: DataFrame) -> DataFrame:
     """(heard, known) for all words of the two sides that are equal or a slip apart."""
     near = heard.filter(F.length("heard") <= LONGEST_WORD + 1).select("heard", F.explode(_spellings("heard")).alias("spelling"))
-    return (near.join(known.select("known", F.explode(_spellings("known")).alias("spelling")), "spelling")
+    return (sorted_join(near, known.select("known", F.explode(_spellings("known")).alias("spelling")), "spelling")
             .filter(_slips(F.col("heard"), F.col("known")).isNotNull()).select("heard", "known").distinct())
 
 
@@ -54,9 +55,9 @@ def suggest_feed_names(unmatched: DataFrame, dim_country: DataFrame) -> DataFram
 
     uses = heard.groupBy("heard").agg(F.count(F.lit(1)).alias("uses"))
     agreeing = _agreeing_words(uses.select("heard"), placed.select("known").distinct())
-    reach = agreeing.join(uses, "heard").groupBy("known").agg(F.sum("uses").alias("reach"))
+    reach = sorted_join(agreeing, uses, "heard").groupBy("known").agg(F.sum("uses").alias("reach"))
     # A country with a word that no name holds fits nothing.
-    rarest = (placed.join(reach, "known").groupBy("nm_country", "words")
+    rarest = (sorted_join(placed, reach, "known").groupBy("nm_country", "words")
               .agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("reach", "place", "known")).alias("rarest"))
               .filter(F.col("found") == F.size("words"))
               .select("nm_country", "words", "rarest.place", "rarest.known"))
@@ -64,7 +65,7 @@ def suggest_feed_names(unmatched: DataFrame, dim_country: DataFrame) -> DataFram
     start, length = F.col("at") - F.col("place"), F.size("words")
     passage = F.slice("said", F.greatest(start, F.lit(0)) + 1, length)
     slips = F.aggregate(F.zip_with(passage, "words", _slips), F.lit(0), lambda total, s: total + s)
-    fits = (rarest.join(agreeing, "known").join(heard, "heard")
+    fits = (sorted_join(sorted_join(rarest, agreeing, "known"), heard, "heard")
             .filter((start >= 0) & (start + length <= F.size("said")))
             .select("name", "nm_country", F.struct(slips.alias("slips"), (-length).alias("fewer_words")).alias("fit"))
             .filter("fit.slips IS NOT NULL")
@@ -72,5 +73,5 @@ def suggest_feed_names(unmatched: DataFrame, dim_country: DataFrame) -> DataFram
     best = (fits.groupBy("name", "fit").agg(F.count(F.lit(1)).alias("candidates"))
             .groupBy("name").agg(F.min(F.struct("fit", "candidates")).alias("best"))
             .select("name", "best.fit", "best.candidates"))
-    return unmatched.join(fits.join(best, ["name", "fit"]), "name").select(
+    return sorted_join(unmatched, sorted_join(fits, best, ["name", "fit"]), "name").select(
         "feed", "name", "nm_country", F.col("fit.slips").alias("slips"), "candidates", "occurrences")

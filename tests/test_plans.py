@@ -69,7 +69,7 @@ def test_growing_tables_are_not_gathered_in_the_driver(spark, golden):
             assert "BroadcastHashJoin [id_country" not in line and "BroadcastHashJoin [name_key" not in line
 
 
-@pytest.mark.parametrize("name", ["travel_steps"])
+@pytest.mark.parametrize("name", ["travel_steps", "suggest_feed_names"])
 def test_codes_and_words_are_not_gathered_in_the_driver(spark, golden, name):
     text = _plan(getattr(jobs, name)(spark, golden))
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
