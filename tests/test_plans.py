@@ -9,6 +9,7 @@ from starhouse import jobs
 from starhouse.operators.checks import check_foreign_key
 from starhouse.plans import loads
 from starhouse.plans.warehouse import current_warehouse
+from starhouse.sources import landed, survey
 
 REPORTS = ["region_happiness", "region_religion_rank", "imputed_economics", "weather_rollup",
            "happiness_ranks", "happiness_vs_region", "airport_counts", "country_profile",
@@ -73,3 +74,13 @@ def test_growing_tables_are_not_gathered_in_the_driver(spark, golden):
 def test_codes_and_words_are_not_gathered_in_the_driver(spark, golden, name):
     text = _plan(getattr(jobs, name)(spark, golden))
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_survey_names_are_not_gathered_in_the_driver(spark, golden):
+    text = _plan(jobs.survey_quality_report(spark, golden))
+    assert "SortMergeJoin [name_key" in text and "BroadcastHashJoin [name_key" not in text
+
+
+def test_survey_lines_are_not_gathered_in_the_driver(spark, golden):
+    text = _plan(survey.csv_records(landed.survey_lines(spark, golden)))
+    assert "SortMergeJoin [file_path" in text and "BroadcastHashJoin" not in text
