@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from starhouse import jobs
-from starhouse.operators.checks import check_foreign_key
+from starhouse.operators.checks import check_foreign_key, check_precision, check_widths
 from starhouse.plans import loads
 from starhouse.plans.warehouse import current_warehouse
 from starhouse.sources import landed, survey
@@ -84,3 +84,11 @@ def test_survey_names_are_not_gathered_in_the_driver(spark, golden):
 def test_survey_lines_are_not_gathered_in_the_driver(spark, golden):
     text = _plan(survey.csv_records(landed.survey_lines(spark, golden)))
     assert "SortMergeJoin [file_path" in text and "BroadcastHashJoin" not in text
+
+
+def test_values_are_checked_in_one_pass(spark, golden):
+    wh = current_warehouse(spark, golden)
+    fact, dim = wh.table("ft_country_metrics"), wh.table("dim_country")
+    for violations in [check_precision(fact, "fact", {"happiness_score": (10, 4), "inflation_pct": (10, 4)}),
+                       check_widths(dim, "dim", {"nm_country": 120, "region": 60})]:
+        assert _plan(violations).count("FileScan") == 1
