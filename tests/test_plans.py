@@ -8,7 +8,7 @@ import pytest
 from starhouse import jobs
 from starhouse.operators.checks import check_foreign_key, check_precision, check_widths
 from starhouse.plans import loads
-from starhouse.plans.warehouse import current_warehouse
+from starhouse.plans.warehouse import STAR_LOAD_ORDER, Build, current_warehouse, publish_checked
 from starhouse.sources import landed, survey
 
 REPORTS = ["region_happiness", "region_religion_rank", "imputed_economics", "weather_rollup",
@@ -92,3 +92,14 @@ def test_values_are_checked_in_one_pass(spark, golden):
     for violations in [check_precision(fact, "fact", {"happiness_score": (10, 4), "inflation_pct": (10, 4)}),
                        check_widths(dim, "dim", {"nm_country": 120, "region": 60})]:
         assert _plan(violations).count("FileScan") == 1
+
+
+def test_a_build_checks_its_star_one_table_at_a_time(spark, golden, monkeypatch):
+    build = Build(current_warehouse(spark, golden), golden, reuse=True)
+    checked = []
+    monkeypatch.setattr(build, "_fail_if_any", lambda violations, what: checked.append(
+        {file.rsplit("/", 2)[-2] for file in violations.inputFiles()}))
+    monkeypatch.setattr(build, "publish", lambda *args, **kwargs: None)
+    publish_checked(build)
+    assert set().union(*checked) == set(STAR_LOAD_ORDER)
+    assert all(len(tables - {"dim_country"}) <= 1 for tables in checked)
